@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocost.functions.text import trimmed
 from stratocost.operators import cleaning as C
 from stratocost.operators import placement as PL
 from stratocost.operators import pricing as PR
@@ -186,4 +185,32 @@ def parse_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     return stored.select(*PARSED_COLUMNS)
 
 
-__all__ = [n for n in dir() if n.endswith("_job")] + ["trimmed"]
+
+
+def build_price_books_job(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the disk, controller and peering books from every saved page and stores them."""
+    from stratocost.sources.datasets import save_price_books
+
+    e = Estate(spark, root)
+    books = e.books
+    disk = books.book.select(
+        F.lit("disk").alias("book"), "region", "product", "sku", "meter", F.lit(None).cast("string").alias("term"),
+        F.col("retail_price").alias("month_rate"), F.lit(None).cast("double").alias("ingress"),
+        F.lit(None).cast("double").alias("egress"),
+    )
+    infra = books.infra.select(
+        F.lit("infra").alias("book"), "region", F.lit(None).cast("string").alias("product"), "sku",
+        F.lit(None).cast("string").alias("meter"), "term", "month_rate",
+        F.lit(None).cast("double").alias("ingress"), F.lit(None).cast("double").alias("egress"),
+    )
+    peering = P.peering_rates(books.items, e.clean).select(
+        F.lit("peering").alias("book"), "region", F.lit(None).cast("string").alias("product"),
+        F.lit(None).cast("string").alias("sku"), F.lit(None).cast("string").alias("meter"),
+        F.lit(None).cast("string").alias("term"), F.lit(None).cast("double").alias("month_rate"),
+        "ingress", "egress",
+    )
+    save_price_books(
+        spark, "current", {"disk": books.book, "infra": books.infra, "peering": peering},
+        P.latest_fetch(e.tables.price_pages),
+    )
+    return disk.unionByName(infra).unionByName(peering)

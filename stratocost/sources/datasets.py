@@ -119,6 +119,20 @@ def save_parsed_dataset(estate, dataset_id: str = "inventory") -> DataFrame:
     return save_dataset(spark, estate.parsed, dataset_id, lineage, params, books)
 
 
+def save_price_books(
+    spark: SparkSession, books_id: str, books: Mapping[str, DataFrame], fetch: DataFrame
+) -> dict[str, DataFrame]:
+    """Stores price books as tables with the fetch time of the pages used."""
+    out = {}
+    for name, book in books.items():
+        path = work_path(spark, "price_books", name)
+        _write_partition(book, path, "dataset_id", books_id)
+        out[name] = _read_partition(spark, path, "dataset_id", books_id)
+    meta = fetch.select(F.lit(_now()).alias("created_at"), "*")
+    _write_partition(meta, work_path(spark, "price_books_meta"), "dataset_id", books_id)
+    return out
+
+
 def save_run(
     spark: SparkSession,
     run_id: str,

@@ -125,7 +125,8 @@ def infra_price_book(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """Monthly controller VM rates per region, array SKU and term.
 
     Hourly prices are x 730 (term ``onDemand``); reservations are spread over
-    12 or 36 months.  A key with conflicting rates gets 0 and ``ambiguous``.
+    12 or 36 months.  A key without exactly one distinct rate (conflicting
+    rates, or only a missing price) gets 0 and ``ambiguous``.
     """
     vms = F.broadcast(catalog.select("sku", "vm_size"))
     term_months = (
@@ -150,7 +151,7 @@ def infra_price_book(items: DataFrame, catalog: DataFrame) -> DataFrame:
             .when(F.col("price_type") == "Reservation", F.col("retail_price") / term_months)
             .alias("rate"),
         )
-        .where(F.col("term").isNotNull() & F.col("rate").isNotNull())
+        .where(F.col("term").isNotNull())
     )
     return (
         rated.groupBy("region", "sku", "vm_size", "term")
