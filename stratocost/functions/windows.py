@@ -5,7 +5,8 @@ or over a partition key with one very large value, runs in a single task.
 These helpers range-partition the rows on the full ordering instead, compute
 the window inside each range partition, and add the totals of all earlier
 partitions as a small offset table.  Only that offset table, with at most one
-row per (range partition, key) pair, is combined across partitions.
+row per (range partition, key) pair, is combined across partitions.  A table
+whose row count is checked to be small takes one ordinary window instead.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratocost.session import cut_lineage
+from stratocost.session import SINGLE_TASK_MAX_ROWS, cut_lineage
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -40,6 +41,17 @@ def running_sums(
     order = _cols(order_by)
     names = list(values)
     tmp = {f"_v{i}": (F.col(v) if isinstance(v, str) else v).cast("double") for i, v in enumerate(values.values())}
+    if df.count() <= SINGLE_TASK_MAX_ROWS:
+        # Checked to be small: one ordinary window, no range partitioning.
+        frame = Window.partitionBy(*parts).orderBy(*order)
+        if inclusive:
+            frame = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        else:
+            frame = frame.rowsBetween(Window.unboundedPreceding, -1)
+        out = df.withColumns(tmp).withColumns(
+            {name: F.coalesce(F.sum(f"_v{i}").over(frame), F.lit(0.0)) for i, name in enumerate(names)}
+        )
+        return out.drop(*tmp)
     ranged = (
         df.withColumns(tmp)
         .repartitionByRange(n, *_cols(parts), *order)

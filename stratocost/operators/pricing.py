@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratocost.functions.tiers import TIER_MAX_GIB, TIERED_FAMILIES, tier_table
-from stratocost.session import BROADCAST_MAX_ROWS
+from stratocost.session import BROADCAST_MAX_ROWS, cut_lineage, local_copy, stored
 from stratocost.sources import prices as P
 
 # Efficiency applied to modelled snapshots when an inventory is parsed.
@@ -52,20 +52,36 @@ class PriceBooks:
     broadcastable: bool
 
     @classmethod
-    def from_pages(cls, pages: DataFrame, catalog: DataFrame | None = None) -> "PriceBooks":
-        items = P.price_items(pages)
+    def from_pages(cls, pages: DataFrame, catalog: DataFrame | None = None, key: str | None = None) -> "PriceBooks":
+        """Books of ``pages``; with ``key`` (a fingerprint of the pages) they are stored and reused."""
+        spark = pages.sparkSession
+        # The exploded items are written once; every book is derived from that copy.
+        if key is None:
+            items = cut_lineage(P.price_items(pages), "price_items")
+        else:
+            items = stored(spark, f"price_items-{key}", lambda: P.price_items(pages))
+        n_items = items.count()
         book = P.disk_price_book(items)
-        resolved = P.resolve_prices(book)
+        if key is None:
+            resolved = cut_lineage(P.resolve_prices(book), "resolved_prices")
+        else:
+            resolved = stored(spark, f"resolved_prices-{key}", lambda: P.resolve_prices(book))
         infra = P.infra_price_book(items, catalog) if catalog is not None else None
-        n_items = items.count()
+        metered = P.metered_prices(resolved)
+        snapshots = P.snapshot_prices(items)
+        small = n_items <= BROADCAST_MAX_ROWS
+        if small:
+            # Bounded by the checked item count: keep the books as local relations.
+            resolved, metered, snapshots = (local_copy(x) for x in (resolved, metered, snapshots))
+            infra = local_copy(infra) if infra is not None else None
         return cls(
             items=items,
             book=book,
             resolved=resolved,
-            metered=P.metered_prices(resolved),
-            snapshots=P.snapshot_prices(items),
+            metered=metered,
+            snapshots=snapshots,
             infra=infra,
-            broadcastable=n_items <= BROADCAST_MAX_ROWS,
+            broadcastable=small,
         )
 
     def dim(self, df: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """One estate: the input tables of a folder and the tables derived from them.
 
-Derived tables are built lazily and at most once per ``Estate``, so a job
-that needs the parsed inventory and the price books builds each one time.
+Derived tables are built lazily and at most once per ``Estate``.  The price
+books and the parsed inventory are also stored in the shared work folder
+under a fingerprint of their input files, so later jobs over the same
+inputs read the stored tables instead of parsing again.
 """
 
 from __future__ import annotations
@@ -12,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratocost.operators.cleaning import classify_disks, clean_inventory, floor_disk_size
 from stratocost.operators.pricing import PriceBooks
-from stratocost.plans.parse import parse_inventory, usable
+from stratocost.plans.parse import PARSE_VERSION, parse_inventory, usable
+from stratocost.session import input_fingerprint, spread, stored
 from stratocost.tables import Tables
 
+# Tables the parse reads.
+PARSE_INPUTS = ["disk_inventory", "price_pages", "zone_map", "replication_rules", "region_ranks", "array_catalog"]
+
 
 class Estate:
     def __init__(self, spark: SparkSession, root: str):
@@ -24,7 +30,10 @@ class Estate:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.tables.disk_inventory
+        return spread(self.tables.disk_inventory)
+
+    def fingerprint(self, names: list[str]) -> str:
+        return input_fingerprint(self.spark, [self.tables.path(n) for n in names], PARSE_VERSION)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -48,13 +57,17 @@ class Estate:
 
     @cached_property
     def books(self) -> PriceBooks:
-        return PriceBooks.from_pages(self.tables.price_pages, self.catalog)
+        key = self.fingerprint(["price_pages", "array_catalog"])
+        return PriceBooks.from_pages(self.tables.price_pages, self.catalog, key=key)
 
     @cached_property
     def parsed(self) -> DataFrame:
+        """The parsed inventory, stored once per set of inputs and reused by later jobs."""
         t = self.tables
-        return parse_inventory(
-            self.raw, self.books, t.zone_map, t.replication_rules, t.region_ranks, self.catalog
+        key = self.fingerprint(PARSE_INPUTS)
+        return stored(
+            self.spark, f"parsed-{key}",
+            lambda: parse_inventory(self.raw, self.books, t.zone_map, t.replication_rules, t.region_ranks, self.catalog),
         )
 
     @cached_property

@@ -30,6 +30,9 @@ from stratocost.operators.pricing import PriceBooks, price_disks
 from stratocost.operators.vmclass import attach_vm_class, vm_classes
 from stratocost.session import cut_lineage
 
+# Version of the parse rules; part of the key of stored parsed inventories.
+PARSE_VERSION = "parse-1"
+
 # Columns of the stored priced inventory, in order.
 PARSED_COLUMNS = [
     "export_file", "line_no", "disk_id", "vm_name", "account", "region", "zone", "network", "disk_type",

@@ -154,7 +154,7 @@ metered AS (
     FROM resolved WHERE kind = 'meter' GROUP BY region
 ),
 snap AS (
-    SELECT arm_region_name AS region, arg_min(retail_price, page_no * 100000 + item_pos) AS snap_price
+    SELECT arm_region_name AS region, arg_min_null(retail_price, page_no * 100000 + item_pos) AS snap_price
     FROM flat WHERE product_name = 'Standard HDD Managed Disks' AND sku_name = 'Snapshots LRS'
     GROUP BY arm_region_name
 )"""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Dimension tables up to this many rows are broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
+# Tables up to this many rows may be ordered by a single task.
+SINGLE_TASK_MAX_ROWS = 100_000
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -44,14 +46,81 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the shared folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` as a Parquet table in the shared work folder and reads it back.
 
-    Used where a plan is read twice and must give the same rows both times
-    (range partitioning samples its input), and to keep long plans short.
+    Used where a plan is read more than once and must give the same rows
+    every time (range partitioning samples its input), and where several
+    later plans start from the same intermediate table.  One write, and the
+    copy survives the loss of any executor; later scans read only the
+    columns they need.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def stored(spark: SparkSession, key: str, build) -> DataFrame:
+    """The table stored under ``key`` in the work folder, built and written on first use.
+
+    ``key`` must identify the inputs and settings of ``build`` (see
+    ``input_fingerprint``), so a stored table is reused only for the same
+    inputs.  The write is committed atomically by the Parquet committer.
+    """
+    from pyspark.errors import AnalysisException
+
+    path = work_path(spark, "stored", key)
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        build().write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """Digest of the files below ``paths`` (name, size, modification time) and settings."""
+    import hashlib
+
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(paths)
+        .select("path", "length", "modificationTime")
+        .collect()
+    )
+    h = hashlib.sha1()
+    for r in sorted(listing, key=lambda r: r["path"]):
+        h.update(f"{r['path']}|{r['length']}|{r['modificationTime']}\n".encode())
+    for s in settings:
+        h.update(repr(s).encode())
+    return h.hexdigest()[:24]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer tasks than the cluster has cores.
+
+    A large input already arrives in many splits and is left alone; a
+    single unsplittable file would otherwise be cleaned and priced by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def local_copy(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """A small configuration-derived table as an in-plan local relation.
+
+    For tables derived from price pages and catalogs (bounded by the number
+    of price items, checked here), so that every later plan scans the rows
+    directly instead of re-deriving them.  Larger tables are written to the
+    work folder instead.
+    """
+    n = df.count()
+    if n > max_rows:
+        return cut_lineage(df)
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
