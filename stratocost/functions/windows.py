@@ -30,6 +30,7 @@ def running_sums(
     partition_by: Sequence[str] = (),
     inclusive: bool = True,
     num_partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_MAX_ROWS,
 ) -> DataFrame:
     """Adds one column per entry of ``values``: the sum of that value over rows
     ordered before (and, when inclusive, at) each row within its
@@ -41,7 +42,7 @@ def running_sums(
     order = _cols(order_by)
     names = list(values)
     tmp = {f"_v{i}": (F.col(v) if isinstance(v, str) else v).cast("double") for i, v in enumerate(values.values())}
-    if df.count() <= SINGLE_TASK_MAX_ROWS:
+    if single_task_rows > 0 and df.count() <= single_task_rows:
         # Checked to be small: one ordinary window, no range partitioning.
         frame = Window.partitionBy(*parts).orderBy(*order)
         if inclusive:
@@ -96,9 +97,10 @@ def running_sum(
     out: str = "running_sum",
     inclusive: bool = True,
     num_partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_MAX_ROWS,
 ) -> DataFrame:
     """Adds ``out``: the running sum of one value (see ``running_sums``)."""
-    return running_sums(df, {out: value}, order_by, partition_by, inclusive, num_partitions)
+    return running_sums(df, {out: value}, order_by, partition_by, inclusive, num_partitions, single_task_rows)
 
 
 def row_number(
@@ -107,7 +109,9 @@ def row_number(
     partition_by: Sequence[str] = (),
     out: str = "rn",
     num_partitions: int | None = None,
+    single_task_rows: int = SINGLE_TASK_MAX_ROWS,
 ) -> DataFrame:
     """Adds ``out`` = 1, 2, 3, ... in ``order_by`` order within each key."""
-    res = running_sum(df, F.lit(1), order_by, partition_by, out="_rn", num_partitions=num_partitions)
+    res = running_sum(df, F.lit(1), order_by, partition_by, out="_rn", num_partitions=num_partitions,
+                      single_task_rows=single_task_rows)
     return res.withColumn(out, F.col("_rn").cast("long")).drop("_rn")

@@ -5,7 +5,7 @@ Layout below ``<spark.checkpoint.dir>/stratocost``:
 * ``datasets/``  priced inventories, Parquet partitioned by ``dataset_id``;
   ``datasets_meta/`` holds one lineage row per dataset (price fetch time,
   parameters as JSON, row counts) and ``price_books/`` the books used.
-* ``runs/<table>/`` run outputs partitioned by ``run_id``; ``runs_meta/``
+* ``runs/<model>/<table>/`` run outputs partitioned by ``run_id``; ``runs_meta/``
   one row per run with scenario, model and parameters.
 * ``plans/`` migration plans partitioned by ``plan_id``, with their terms.
 
@@ -19,6 +19,7 @@ import json
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,7 +145,7 @@ def save_run(
     """Stores the tables of one run and its metadata row; returns them read back."""
     out = {}
     for name, df in tables.items():
-        path = work_path(spark, "runs", name)
+        path = work_path(spark, "runs", model, name)
         _write_partition(df, path, "run_id", run_id)
         out[name] = _read_partition(spark, path, "run_id", run_id)
     meta = scenario.select(
@@ -189,7 +190,7 @@ def list_runs(spark: SparkSession) -> DataFrame:
             "parameters", F.col("dataset_id").alias("lineage"),
         )
         items.append(ds)
-    except Exception:
+    except AnalysisException:
         pass
     try:
         rs = spark.read.parquet(work_path(spark, "runs_meta")).select(
@@ -197,7 +198,7 @@ def list_runs(spark: SparkSession) -> DataFrame:
             F.col("scenario_id").cast("bigint"), "model", "parameters", F.col("dataset_id").alias("lineage"),
         )
         items.append(rs)
-    except Exception:
+    except AnalysisException:
         pass
     try:
         ps = (
@@ -211,7 +212,7 @@ def list_runs(spark: SparkSession) -> DataFrame:
             )
         )
         items.append(ps)
-    except Exception:
+    except AnalysisException:
         pass
     if not items:
         return spark.createDataFrame(
