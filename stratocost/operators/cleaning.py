@@ -193,7 +193,8 @@ def os_flag(root_flag: Column, not_os: Sequence[str] = NOT_OS_FLAGS) -> Column:
     """OS-disk flag from the root flag column.
 
     Only null and the listed words mean a data disk; ``0`` and ``no`` mark an
-    OS disk, as the source tool reads them.
+    OS disk: the flag column holds a value only on OS disks in the exports
+    this reads, so any non-empty word counts.
     """
     return ~(root_flag.isNull() | lower_trim(root_flag).isin(list(not_os)))
 

@@ -52,8 +52,8 @@ def vm_rollup(priced: DataFrame) -> DataFrame:
 def vm_tier(rollup: DataFrame) -> DataFrame:
     """Adds vm_tier, 0 to 5: the highest tier whose rule holds.
 
-    Text tests are case-sensitive, as in the source tool, so ``UltraSSD_LRS``
-    never gives tier 5.
+    Text tests are case-sensitive, so ``UltraSSD_LRS`` never gives tier 5;
+    the tier only matters where the SKU rises (see ``vm_classes``).
     """
     t1 = (F.col("std_iops") > STD_IOPS_LIMIT) | (F.col("std_mbps") > STD_MBPS_LIMIT)
     t2 = (F.col("perf_volumes") >= 2) | ((F.col("perf_volumes") >= 1) & (F.col("std_volumes") == 1))

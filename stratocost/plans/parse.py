@@ -1,6 +1,6 @@
 """The parse job: raw export lines to the priced, classified, grouped inventory.
 
-Order matters and follows the source tool: disks are priced first (pricing
+Order matters: disks are priced first (pricing
 replaces IOPS and MBps of tiered disks), VM profiles use those effective
 values and include OS disks and every status, group ids are given before any
 filter, and eligibility is decided last.  Rejected rows stay in the output
