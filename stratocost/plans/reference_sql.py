@@ -662,3 +662,366 @@ SELECT v.region, v.sku, v.vm, coalesce(o.os_disk, 0.0) AS os_disk,
 FROM vm v JOIN array_catalog c ON c.sku = v.sku
 LEFT JOIN metered m ON m.region = v.region
 LEFT JOIN os o ON o.region = v.region"""
+
+# Service model under every service scenario, on the usable disks of service regions.
+SERVICE_CTE = r"""
+svc_scen AS (
+    SELECT scenario_id,
+           coalesce(efficiency, 0.65) AS e, coalesce(drr, 2.0) AS drr, coalesce(snapshot_rate, 0.0) AS r,
+           lower(trim(coalesce(throughput_mode, 'on'))) AS tmode, coalesce(ignore_iops, false) AS ignore_iops,
+           rate_card, coalesce(discount, 0.0) AS d, coalesce(margin, 0.0) AS g,
+           coalesce(cloud_discount, 0.0) AS c, coalesce(min_rate, 0.0) AS m,
+           coalesce(pace_gib_per_month, 0.0) AS pace
+    FROM scenarios WHERE model = 'service'
+),
+svc_cards AS (
+    SELECT unnest(cards) AS cd, unnest(generate_series(1, len(cards))) AS pos FROM service_catalog
+),
+svc_rates AS (
+    SELECT scenario_id, card, drr, CASE WHEN drr < (SELECT min_drr FROM service_catalog) THEN enc ELSE normal END
+           AS capacity_rate, per_mbps
+    FROM (
+        SELECT s.scenario_id, s.drr, k.cd.card AS card, k.cd.normal AS normal, k.cd."encrypted" AS enc,
+               k.cd.per_mbps AS per_mbps,
+               row_number() OVER (PARTITION BY s.scenario_id
+                                  ORDER BY (k.cd.card = s.rate_card) DESC NULLS LAST,
+                                           k.cd.normal + k.cd."encrypted" + k.cd.per_mbps, k.pos) AS rn
+        FROM svc_scen s, svc_cards k
+    ) x WHERE rn = 1
+),
+svc_tiers AS (SELECT t.mbps AS mbps, t.iops AS iops FROM (SELECT unnest(tiers) AS t FROM service_catalog) x),
+svc_top AS (SELECT mbps AS top_mbps FROM svc_tiers ORDER BY iops DESC, mbps DESC LIMIT 1),
+svc_regions AS (SELECT DISTINCT lower(trim(unnest(regions), e' \t')) AS region FROM service_catalog),
+svc_demand AS (
+    SELECT group_id, any_value(region) AS region, sum(size_gib) AS capacity_gib, sum(eff_iops) AS iops,
+           sum(eff_mbps) AS mbps, count(DISTINCT vm_name) AS vms, count(*) AS volumes,
+           sum(total_cost) AS baseline_cost
+    FROM usable WHERE NOT is_os AND region IN (SELECT region FROM svc_regions)
+    GROUP BY group_id
+),
+svc_base AS (
+    SELECT s.scenario_id, s.tmode, s.ignore_iops, s.d, s.g, s.c, s.m, s.pace, rt.capacity_rate, rt.per_mbps,
+           d.*,
+           greatest(d.capacity_gib * (s.e * (1 + s.r / 2)), k.min_gib) AS billed_gib,
+           d.iops / k.iops_divisor AS i_dem, d.mbps / k.mbps_divisor AS b_dem,
+           k.max_raw_gib, k.iops_limit AS svc_iops_limit, (SELECT max(mbps) FROM svc_tiers) AS max_mbps,
+           (SELECT top_mbps FROM svc_top) AS top_mbps
+    FROM svc_demand d, svc_scen s JOIN svc_rates rt USING (scenario_id), service_catalog k
+),
+svc_counts AS (
+    SELECT *,
+        greatest(1, CAST(ceil(billed_gib / (max_raw_gib * 4.0)) AS BIGINT),
+                 CASE WHEN ignore_iops THEN 1 ELSE CAST(ceil(i_dem / svc_iops_limit) AS BIGINT) END,
+                 CAST(ceil(b_dem / max_mbps) AS BIGINT)) AS n_on,
+        greatest(1, CAST(ceil(billed_gib / (max_raw_gib * 4.0)) AS BIGINT),
+                 CASE WHEN ignore_iops THEN 1 ELSE CAST(ceil(i_dem / svc_iops_limit) AS BIGINT) END) AS n_off
+    FROM svc_base
+),
+svc_tiered AS (
+    SELECT c.*,
+        coalesce((SELECT t.mbps FROM svc_tiers t
+                  WHERE t.mbps >= c.b_dem / c.n_on AND (c.ignore_iops OR t.iops >= c.i_dem / c.n_on)
+                  ORDER BY t.iops, t.mbps LIMIT 1), c.top_mbps) AS t_on
+    FROM svc_counts c
+),
+svc_sized AS (
+    SELECT *,
+        CASE WHEN tmode = 'off' THEN true
+             WHEN tmode = 'optimized' THEN billed_gib * capacity_rate + n_off * top_mbps * per_mbps
+                                           < billed_gib * capacity_rate + n_on * t_on * per_mbps
+             ELSE false END AS use_off
+    FROM svc_tiered
+),
+svc_summary AS (
+    SELECT scenario_id, group_id, region, capacity_gib, vms, volumes, billed_gib,
+           CASE WHEN use_off THEN n_off ELSE n_on END AS arrays,
+           CAST(CASE WHEN use_off THEN top_mbps ELSE t_on END AS BIGINT) AS tier_mbps,
+           billed_gib * capacity_rate AS capacity_cost,
+           (CASE WHEN use_off THEN n_off ELSE n_on END) * (CASE WHEN use_off THEN top_mbps ELSE t_on END) * per_mbps
+               AS throughput_cost,
+           baseline_cost, d, g, c, m, pace
+    FROM svc_sized
+),
+svc_final AS (
+    SELECT *, capacity_cost + throughput_cost AS target_cost,
+           CASE WHEN baseline_cost <> 0 THEN (baseline_cost - (capacity_cost + throughput_cost)) / baseline_cost END
+               AS save_ratio
+    FROM svc_summary
+),
+committed AS (
+    SELECT *, target_cost * (1 - d) * (1 + g) + 0.0 AS target, baseline_cost * (1 - c) AS base
+    FROM svc_final
+),
+committed_rate AS (
+    SELECT *, base - target AS savings,
+           CASE WHEN base = 0 THEN -1.0 ELSE (base - target) / base END AS rate
+    FROM committed
+),
+terms AS (
+    SELECT *, rate >= m AND base > 0 AS included FROM committed_rate
+)"""
+
+SERVICE = PARSED_CTE.rstrip() + ",\n" + SERVICE_CTE + "\n"
+
+SERVICE_RATES_SQL = SERVICE + """
+SELECT scenario_id, card, drr, capacity_rate, per_mbps FROM svc_rates"""
+
+SIZE_SERVICE_SQL = SERVICE + """
+SELECT group_id, billed_gib, arrays, tier_mbps, capacity_cost, throughput_cost, target_cost
+FROM svc_final WHERE scenario_id = 4"""
+
+SERVICE_ANALYSIS_SQL = SERVICE + """
+SELECT scenario_id, group_id, region, capacity_gib, vms, volumes, billed_gib, arrays, tier_mbps, capacity_cost,
+       throughput_cost, target_cost, baseline_cost, save_ratio
+FROM svc_final"""
+
+APPLY_COMMERCIALS_SQL = SERVICE + """
+SELECT group_id, target, base, savings, rate, included FROM terms WHERE scenario_id = 4"""
+
+PORTFOLIO_SUMMARY_SQL = SERVICE + """
+SELECT count(*) AS groups, CAST(coalesce(sum(arrays), 0) AS BIGINT) AS arrays,
+       coalesce(sum(capacity_gib), 0.0) AS capacity_gib, coalesce(sum(base), 0.0) AS base,
+       coalesce(sum(target), 0.0) AS target, coalesce(sum(base), 0.0) - coalesce(sum(target), 0.0) AS savings,
+       CASE WHEN coalesce(sum(base), 0.0) <> 0 THEN (sum(base) - sum(target)) / sum(base) END AS rate,
+       (coalesce(sum(base), 0.0) - coalesce(sum(target), 0.0)) * 60 AS savings_60
+FROM terms WHERE scenario_id = 4 AND included"""
+
+COMPARE_RUNS_SQL = SERVICE + """
+SELECT p.group_id, p.baseline_cost, p.target_cost AS target_4, f5.target_cost AS target_5,
+       f6.target_cost AS target_6
+FROM terms p
+LEFT JOIN svc_final f5 ON f5.group_id = p.group_id AND f5.scenario_id = 5
+LEFT JOIN svc_final f6 ON f6.group_id = p.group_id AND f6.scenario_id = 6
+WHERE p.scenario_id = 4 AND p.included"""
+
+UNSCHEDULED_CAPACITY_SQL = SERVICE + """
+SELECT u.group_id, sum(u.size_gib) AS capacity_gib, count(*) AS volumes, count(DISTINCT u.vm_name) AS vms,
+       CASE WHEN sum(u.size_gib) = 0 THEN 0.0
+            ELSE coalesce(sum(u.size_gib) FILTER (WHERE u.vm_name IS NULL), 0.0) / sum(u.size_gib) END
+           AS unnamed_share
+FROM usable u JOIN terms t ON t.group_id = u.group_id AND t.scenario_id = 4 AND NOT t.included
+GROUP BY u.group_id"""
+
+INCLUDED_DISKS_SQL = SERVICE + """
+SELECT u.export_file, u.line_no, u.group_id, u.size_gib
+FROM usable u
+WHERE u.group_id IN (SELECT group_id FROM terms WHERE scenario_id = 4 AND included)
+   OR NOT EXISTS (SELECT 1 FROM terms WHERE scenario_id = 4 AND included)"""
+
+EFFICIENCY_SWEEP_SQL = PARSED_CTE.rstrip() + ",\n" + SERVICE_CTE.replace(
+    "FROM svc_demand d, svc_scen s JOIN svc_rates rt USING (scenario_id), service_catalog k",
+    "FROM svc_demand d, svc_scen s JOIN svc_rates rt USING (scenario_id), service_catalog k",
+).replace(
+    "    FROM scenarios WHERE model = 'service'\n),",
+    "    FROM scenarios WHERE model = 'service'\n),\nsweep(eff) AS (VALUES (0.50), (0.55), (0.60), (0.65), (0.70), (0.75), (0.80)),",
+).replace(
+    "greatest(d.capacity_gib * (s.e * (1 + s.r / 2)), k.min_gib) AS billed_gib,",
+    "greatest(d.capacity_gib * (CAST(w.eff AS DOUBLE) * (1 + s.r / 2)), k.min_gib) AS billed_gib, "
+    "CAST(w.eff AS DOUBLE) AS eff,",
+).replace(
+    "FROM svc_demand d, svc_scen s JOIN svc_rates rt USING (scenario_id), service_catalog k\n),",
+    "FROM svc_demand d, svc_scen s JOIN svc_rates rt USING (scenario_id), service_catalog k, sweep w\n"
+    "    WHERE s.scenario_id = 4\n),",
+).replace(
+    "    SELECT scenario_id, group_id, region, capacity_gib, vms, volumes, billed_gib,\n",
+    "    SELECT scenario_id, eff, group_id, region, capacity_gib, vms, volumes, billed_gib,\n",
+) + """
+SELECT eff AS efficiency, count(*) AS groups, sum(target_cost) AS target_cost, sum(baseline_cost) AS baseline_cost,
+       count(*) FILTER (WHERE target_cost < baseline_cost) AS saving_groups
+FROM svc_final GROUP BY eff"""
+
+# Migration of the included groups of the primary service scenario.
+MIGRATION_CTE = r"""
+prio AS (
+    SELECT trim(subscription, e' \t') AS pa, lower(trim(region, e' \t')) AS pr, trim(vnet, e' \t') AS pn,
+           trim(zone, e' \t') AS pz,
+           min(CASE lower(trim(precedence, e' \t')) WHEN 'early' THEN 1 WHEN 'late' THEN 3 ELSE 2 END) AS prank,
+           min(move_order) AS move_order
+    FROM move_priorities GROUP BY 1, 2, 3, 4
+),
+inc AS (
+    SELECT t.*, gr.account, gr.network, gr.zone FROM terms t JOIN groups gr ON gr.group_id = t.group_id
+    WHERE t.scenario_id = 4 AND t.included
+),
+ordered AS (
+    SELECT i.*, coalesce(p.prank, 2) AS prank, p.move_order,
+           CASE coalesce(p.prank, 2) WHEN 1 THEN 'early' WHEN 3 THEN 'late' ELSE 'middle' END AS precedence,
+           row_number() OVER (ORDER BY coalesce(p.prank, 2), p.move_order ASC NULLS LAST, i.rate DESC, i.group_id)
+               AS position
+    FROM inc i LEFT JOIN prio p ON p.pa = i.account AND p.pr = lower(i.region) AND p.pn = i.network AND p.pz = i.zone
+),
+line AS (
+    SELECT *, coalesce(sum(capacity_gib) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0)
+              AS s
+    FROM ordered
+),
+plan AS (
+    SELECT *,
+        CASE WHEN pace <= 0 THEN 1 ELSE CAST(floor(s / pace) AS INTEGER) + 1 END AS start_month,
+        CASE WHEN pace <= 0 THEN 1
+             ELSE greatest(CAST(floor(s / pace) AS INTEGER) + 1, CAST(ceil((s + capacity_gib) / pace) AS INTEGER)) END
+            AS done_month
+    FROM line
+),
+slices AS (
+    SELECT group_id, month, moved_gib, start_month, done_month, position, capacity_gib FROM (
+        SELECT p.*, mo.month,
+            CASE WHEN pace <= 0 THEN capacity_gib
+                 ELSE least(s + capacity_gib, mo.month * pace) - greatest(s, (mo.month - 1) * pace) END AS moved_gib
+        FROM plan p, (SELECT unnest(generate_series(p.start_month, p.done_month)) AS month) mo
+    ) x WHERE moved_gib > 0
+),
+cum AS (
+    SELECT *, sum(moved_gib) OVER (PARTITION BY group_id ORDER BY month) AS cum_gib FROM slices
+),
+months AS (SELECT unnest(generate_series(1, (SELECT max(done_month) FROM plan))) AS month),
+frac AS (
+    SELECT mo.month, p.group_id, p.capacity_gib, p.arrays, p.target, p.baseline_cost, p.start_month, p.done_month,
+        CASE WHEN mo.month < p.start_month THEN 0.0 WHEN mo.month >= p.done_month THEN 1.0
+             ELSE (SELECT max(c.cum_gib) FROM cum c WHERE c.group_id = p.group_id AND c.month <= mo.month)
+                  / p.capacity_gib END AS f
+    FROM months mo, plan p
+)"""
+
+MIGRATION = SERVICE.rstrip() + ",\n" + MIGRATION_CTE + "\n"
+
+MIGRATION_ORDER_SQL = MIGRATION + """
+SELECT group_id, precedence, move_order, rate, position FROM ordered"""
+
+MIGRATION_SLICES_SQL = MIGRATION + """
+SELECT group_id, month, moved_gib, start_month, done_month FROM slices"""
+
+PLAN_IO_SQL = MIGRATION + """
+SELECT group_id, start_month, done_month, precedence FROM plan"""
+
+MIGRATION_MONTHLY_SQL = MIGRATION + """
+SELECT month,
+       count(*) FILTER (WHERE start_month <= month AND month <= done_month) AS active_groups,
+       coalesce((SELECT sum(moved_gib) FROM slices s WHERE s.month = frac.month), 0.0) AS moved_gib,
+       (SELECT sum(moved_gib) FROM slices s WHERE s.month <= frac.month) / (SELECT sum(capacity_gib) FROM plan)
+           AS cum_share,
+       coalesce(sum(arrays) FILTER (WHERE start_month <= month), 0) AS arrays,
+       12 * sum(target * f + baseline_cost * (1 - f)) AS annual_cost
+FROM frac GROUP BY month"""
+
+WAVES_CTE = """
+vms AS (
+    SELECT u.group_id, u.vm_name, sum(u.size_gib) AS capacity_gib
+    FROM usable u WHERE u.vm_name IS NOT NULL AND u.group_id IN (SELECT group_id FROM plan)
+    GROUP BY u.group_id, u.vm_name
+),
+mids AS (
+    SELECT *, coalesce(sum(capacity_gib) OVER (PARTITION BY group_id ORDER BY capacity_gib DESC, vm_name
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0)
+              + capacity_gib / 2 AS mid
+    FROM vms
+),
+waves AS (
+    SELECT m.group_id, m.vm_name, m.capacity_gib,
+           coalesce((SELECT min(c.month) FROM cum c WHERE c.group_id = m.group_id AND c.cum_gib > m.mid),
+                    (SELECT p.done_month FROM plan p WHERE p.group_id = m.group_id)) AS month
+    FROM mids m
+)"""
+
+APPORTION_CTE = """
+un AS (
+    SELECT group_id, sum(size_gib) AS u, count(*) AS v
+    FROM usable WHERE vm_name IS NULL AND group_id IN (SELECT group_id FROM plan) GROUP BY group_id
+),
+shares AS (
+    SELECT s.group_id, s.month, un.u * (s.moved_gib / s.capacity_gib) AS unnamed_gib,
+           un.v * (s.moved_gib / s.capacity_gib) AS raw, un.v AS v
+    FROM slices s JOIN un ON un.group_id = s.group_id
+),
+ranked AS (
+    SELECT *, CAST(floor(raw) AS BIGINT) AS base,
+           row_number() OVER (PARTITION BY group_id ORDER BY raw - floor(raw) DESC, month) AS rk,
+           v - sum(CAST(floor(raw) AS BIGINT)) OVER (PARTITION BY group_id) AS deficit
+    FROM shares
+),
+app AS (
+    SELECT group_id, month, unnamed_gib, base + CASE WHEN rk <= deficit THEN 1 ELSE 0 END AS unnamed_volumes
+    FROM ranked
+)"""
+
+VM_WAVES_SQL = MIGRATION.rstrip() + ",\n" + WAVES_CTE + """
+SELECT group_id, vm_name, capacity_gib, month FROM waves"""
+
+APPORTION_UNNAMED_SQL = MIGRATION.rstrip() + ",\n" + APPORTION_CTE + """
+SELECT group_id, month, unnamed_gib, unnamed_volumes FROM app"""
+
+WAVE_SUMMARY_SQL = MIGRATION.rstrip() + ",\n" + WAVES_CTE + ",\n" + APPORTION_CTE + """,
+wv AS (SELECT month, count(*) AS vms, sum(capacity_gib) AS g FROM waves GROUP BY month),
+ap AS (SELECT month, sum(unnamed_gib) AS g, sum(unnamed_volumes) AS v FROM app GROUP BY month)
+SELECT coalesce(wv.month, ap.month) AS month, coalesce(wv.vms, 0) AS vms,
+       coalesce(wv.g, 0.0) + coalesce(ap.g, 0.0) AS capacity_gib, CAST(coalesce(ap.v, 0) AS BIGINT) AS unnamed_volumes
+FROM wv FULL OUTER JOIN ap ON ap.month = wv.month"""
+
+MERGE_ORPHANS_SQL = SERVICE + """,
+per_region AS (
+    SELECT region, count(*) FILTER (WHERE savings > 0) AS targets, count(*) FILTER (WHERE savings < 0) AS sources
+    FROM terms WHERE scenario_id = 4 GROUP BY region
+),
+src AS (
+    SELECT t.group_id, t.region,
+           row_number() OVER (PARTITION BY t.region ORDER BY t.billed_gib DESC, t.group_id) AS rk
+    FROM terms t JOIN per_region r ON r.region = t.region AND r.targets = 0 AND r.sources >= 2
+    WHERE t.scenario_id = 4 AND t.savings < 0
+)
+SELECT s.group_id AS source_group, l.group_id AS target_group, s.region
+FROM src s JOIN src l ON l.region = s.region AND l.rk = 1 WHERE s.rk > 1"""
+
+SAMPLE_ROWS_SQL = PARSED_CTE + """
+SELECT group_id, export_file, line_no, total_rows, total_rows > 1000 AS truncated FROM (
+    SELECT group_id, export_file, line_no, count(*) OVER (PARTITION BY group_id) AS total_rows,
+           row_number() OVER (PARTITION BY group_id ORDER BY export_file, line_no) AS rn
+    FROM usable
+) x WHERE rn <= 1000"""
+
+SAVE_AND_RELOAD_DATASET_SQL = PARSED_CTE + """
+SELECT export_file, line_no, group_id, total_cost FROM parsed_eligible"""
+
+_RAW_FIELDS = ["vm_name", "subscription", "region", "zone", "vnet", "disk_type", "disk_size", "iops", "mbps",
+               "disk_status", "os_type", "root_flag", "disk_usage", "snapshot_gb", "snapshot_count", "description",
+               "min_sku"]
+
+PREVIEW_ROWS_SQL = "SELECT export_file, line_no, blanks, disk_type, disk_size FROM (\n    SELECT *, CAST(" + " + ".join(
+    f"CASE WHEN {c} IS NULL OR trim({c}, e' \\t') = '' THEN 1 ELSE 0 END" for c in _RAW_FIELDS
+) + " AS INTEGER) AS blanks FROM disk_inventory\n) x ORDER BY blanks, export_file, line_no LIMIT 3"
+
+COLUMN_SAMPLES_SQL = "WITH long AS (\n" + "\nUNION ALL\n".join(
+    f"    SELECT '{c}' AS column_name, {c} AS value, export_file, line_no FROM disk_inventory "
+    f"WHERE {c} IS NOT NULL AND trim({c}, e' \\t') <> ''" for c in _RAW_FIELDS
+) + """
+),
+firsts AS (
+    SELECT column_name, value, arg_min(export_file, (export_file, line_no)) AS f,
+           min((export_file, line_no)) AS pos
+    FROM long GROUP BY column_name, value
+)
+SELECT column_name, CAST(rk AS INTEGER) AS rank, value FROM (
+    SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY pos, value) AS rk FROM firsts
+) x WHERE rk <= 3"""
+
+EXPAND_WORKLOAD_SQL = """
+WITH t AS (
+    SELECT trim(template_key, e' \\t') AS template_key, drives,
+           list_sum(list_transform(drives, lambda d: coalesce(d.size_gib, 0.0))) AS g
+    FROM vm_templates
+),
+items AS (
+    SELECT w.*, t.drives, t.g, trim(w.template_key, e' \\t') AS tk,
+           CAST(CASE lower(trim(w.mode, e' \\t'))
+                    WHEN 'count' THEN w.count
+                    WHEN 'capacity' THEN CASE WHEN t.g > 0 THEN floor(w.capacity_tib * 1024 / t.g) END END AS BIGINT)
+               AS n
+    FROM workload_items w JOIN t ON t.template_key = trim(w.template_key, e' \\t')
+)
+SELECT i.item_id, CAST(inst.i AS INTEGER) AS instance, CAST(dr.k AS INTEGER) AS drive_no, i.tk AS template_key,
+       CASE WHEN i.region IS NULL OR trim(i.region, e' \\t') = '' THEN 'eastus' ELSE trim(i.region, e' \\t') END
+           AS region,
+       CASE WHEN i.zone IS NULL OR trim(i.zone, e' \\t') = '' THEN '0' ELSE trim(i.zone, e' \\t') END AS zone,
+       i.network, i.drives[dr.k].disk_type AS disk_type, i.drives[dr.k].root AS root,
+       i.drives[dr.k].size_gib AS size_gib, i.drives[dr.k].iops AS iops, i.drives[dr.k].mbps AS mbps
+FROM items i, (SELECT unnest(generate_series(1, i.n)) AS i) inst, (SELECT unnest(generate_series(1, len(i.drives))) AS k) dr
+WHERE i.n >= 1"""
