@@ -538,12 +538,6 @@ SELECT c.vm_name, coalesce(v.vm_tier, 0) AS vm_tier, coalesce(v.min_rank, 100) A
 FROM clean c LEFT JOIN vm_class v ON v.vm_name = c.vm_name
 GROUP BY c.vm_name, v.vm_tier, v.min_rank"""
 
-PARSE_INVENTORY_SQL = PARSED_CTE + """
-SELECT export_file, line_no, disk_id, vm_name, account, region, zone, network, disk_type, family, redundancy,
-       size_gib, paid_gib, eff_iops, eff_mbps, cap_cost, perf_cost, snap_cost, total_cost, price_status,
-       reject_reason, is_os, vm_tier, min_rank, group_id, eligible
-FROM parsed_eligible"""
-
 OS_DISK_STATS_SQL = PARSED_CTE + """
 SELECT count(*) FILTER (WHERE is_os) AS os_disks, coalesce(sum(size_gib) FILTER (WHERE is_os), 0.0) AS os_capacity_gib,
        count(*) FILTER (WHERE NOT is_os) AS data_disks
@@ -1025,3 +1019,31 @@ SELECT i.item_id, CAST(inst.i AS INTEGER) AS instance, CAST(dr.k AS INTEGER) AS
        i.drives[dr.k].size_gib AS size_gib, i.drives[dr.k].iops AS iops, i.drives[dr.k].mbps AS mbps
 FROM items i, (SELECT unnest(generate_series(1, i.n)) AS i) inst, (SELECT unnest(generate_series(1, len(i.drives))) AS k) dr
 WHERE i.n >= 1"""
+
+PARSE_INVENTORY_SQL = PARSED_CTE.rstrip() + """,
+zm AS (
+    SELECT trim(account, e' \\t') AS m_account, trim(zone, e' \\t') AS m_zone,
+           min(trim(physical_zone, e' \\t')) AS m_physical, min(trim(account_alias, e' \\t')) AS m_alias
+    FROM zone_map GROUP BY 1, 2
+),
+rules AS (
+    SELECT row_number() OVER (ORDER BY position, region, source_zone) AS rn, region AS r_region,
+           source_zone AS r_zone, CASE WHEN target_zone = 'any' THEN '1' ELSE target_zone END AS r_target
+    FROM replication_rules
+),
+repl AS (
+    SELECT p.region, p.zone, arg_min_null(r.r_target, r.rn) AS replica_zone
+    FROM (SELECT DISTINCT region, zone FROM clean WHERE region IS NOT NULL) p
+    LEFT JOIN rules r ON (lower(r.r_region) = p.region OR r.r_region = '*') AND (r.r_zone = p.zone OR r.r_zone = '*')
+    GROUP BY p.region, p.zone
+)
+SELECT pe.export_file, pe.line_no, pe.disk_id, pe.vm_name, pe.account, pe.region, pe.zone, pe.network, pe.disk_type,
+       pe.family, pe.redundancy, pe.size_gib, pe.paid_gib, pe.eff_iops, pe.eff_mbps, pe.cap_cost, pe.perf_cost,
+       pe.snap_cost, pe.total_cost, pe.price_status, pe.reject_reason,
+       CASE WHEN e.m_account IS NOT NULL THEN e.m_physical ELSE coalesce(w.m_physical, pe.zone) END AS physical_zone,
+       coalesce(CASE WHEN e.m_account IS NOT NULL THEN e.m_alias ELSE w.m_alias END, pe.account) AS account_alias,
+       rp.replica_zone, pe.is_os, pe.vm_tier, pe.min_rank, pe.group_id, pe.eligible
+FROM parsed_eligible pe
+LEFT JOIN zm e ON e.m_account = pe.account AND e.m_zone = pe.zone
+LEFT JOIN zm w ON w.m_account = 'all' AND w.m_zone = pe.zone
+LEFT JOIN repl rp ON rp.region = pe.region AND rp.zone = pe.zone"""
