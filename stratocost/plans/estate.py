@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stratocost.operators.cleaning import classify_disks, clean_inventory, floor_disk_size
 from stratocost.operators.pricing import PriceBooks
 from stratocost.plans.parse import PARSE_VERSION, parse_inventory, usable
-from stratocost.session import input_fingerprint, spread, stored
+from stratocost.session import input_fingerprint, spread, stored, stored_path
 from stratocost.tables import Tables
 
+# Price books per (application, input fingerprint); each holds a few small local tables.
+_BOOKS: dict[tuple[str, str], PriceBooks] = {}
+
 # Tables the parse reads.
 PARSE_INPUTS = ["disk_inventory", "price_pages", "zone_map", "replication_rules", "region_ranks", "array_catalog"]
 
@@ -57,16 +60,28 @@ class Estate:
 
     @cached_property
     def books(self) -> PriceBooks:
+        """Price books of the estate's pages, kept for the session per input fingerprint."""
         key = self.fingerprint(["price_pages", "array_catalog"])
-        return PriceBooks.from_pages(self.tables.price_pages, self.catalog, key=key)
+        memo = (self.spark.sparkContext.applicationId, key)
+        if memo not in _BOOKS:
+            _BOOKS[memo] = PriceBooks.from_pages(self.tables.price_pages, self.catalog, key=key)
+        return _BOOKS[memo]
+
+    @cached_property
+    def parsed_key(self) -> str:
+        return f"parsed-{self.fingerprint(PARSE_INPUTS)}"
+
+    @property
+    def parsed_path(self) -> str:
+        self.parsed
+        return stored_path(self.spark, self.parsed_key)
 
     @cached_property
     def parsed(self) -> DataFrame:
         """The parsed inventory, stored once per set of inputs and reused by later jobs."""
         t = self.tables
-        key = self.fingerprint(PARSE_INPUTS)
         return stored(
-            self.spark, f"parsed-{key}",
+            self.spark, self.parsed_key,
             lambda: parse_inventory(self.raw, self.books, t.zone_map, t.replication_rules, t.region_ranks, self.catalog),
         )
 

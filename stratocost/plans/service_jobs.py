@@ -25,7 +25,7 @@ from stratocost.operators.service import (
 )
 from stratocost.plans.estate import Estate
 from stratocost.session import cut_lineage
-from stratocost.sources.datasets import save_run
+from stratocost.sources.datasets import save_runs
 
 # Scenario used by the single-run views (the default service scenario).
 PRIMARY_SCENARIO = 4
@@ -66,14 +66,14 @@ class ServiceRun:
         return reduce(DataFrame.unionByName, parts)
 
     def store(self) -> DataFrame:
-        """Writes each scenario's summary as run ``service-<id>``; returns them read back."""
-        out = []
-        for sid in sorted(self.params):
-            run_id = f"service-{sid}"
-            scen = self.estate.scenarios.where(F.col("scenario_id") == sid)
-            stored = save_run(self.spark, run_id, {"summary": self.summary(sid)}, scen, "service", "inventory")
-            out.append(stored["summary"])
-        return reduce(DataFrame.unionByName, out)
+        """Writes each scenario's summary as run ``service-<id>`` (one write); returns them read back."""
+        sids = sorted(self.params)
+        run_id = F.concat(F.lit("service-"), F.col("scenario_id").cast("string"))
+        summaries = self.all_summaries().withColumn("run_id", run_id)
+        scen = self.estate.scenarios.where(F.col("scenario_id").isin(sids)).withColumn("run_id", run_id)
+        stored = save_runs(self.spark, "service", [f"service-{s}" for s in sids], {"summary": summaries}, scen,
+                           "inventory")
+        return stored["summary"].drop("run_id")
 
 
 def service_rates_job(spark: SparkSession, root: str) -> DataFrame:

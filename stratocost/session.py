@@ -61,6 +61,10 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stored_path(spark: SparkSession, key: str) -> str:
+    return work_path(spark, "stored", key)
+
+
 def stored(spark: SparkSession, key: str, build) -> DataFrame:
     """The table stored under ``key`` in the work folder, built and written on first use.
 
@@ -70,7 +74,7 @@ def stored(spark: SparkSession, key: str, build) -> DataFrame:
     """
     from pyspark.errors import AnalysisException
 
-    path = work_path(spark, "stored", key)
+    path = stored_path(spark, key)
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -117,10 +121,10 @@ def local_copy(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     directly instead of re-deriving them.  Larger tables are written to the
     work folder instead.
     """
-    n = df.count()
-    if n > max_rows:
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
         return cut_lineage(df)
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+    return df.sparkSession.createDataFrame(rows, df.schema)
 
 
 def small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

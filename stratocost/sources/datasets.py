@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocost.session import work_path
+from stratocost.session import fresh_path, work_path
 
 # Earlier column names of stored tables and their current names.
 LEGACY_COLUMN_NAMES = {
@@ -70,16 +70,23 @@ def _now() -> datetime:
 
 def save_dataset(
     spark: SparkSession,
-    disks: DataFrame,
+    disks: DataFrame | None,
     dataset_id: str,
     lineage: DataFrame,
     params: Mapping[str, object],
     books: Mapping[str, DataFrame] | None = None,
     kind: str = "parsed",
+    path: str | None = None,
 ) -> DataFrame:
-    """Writes a dataset with its lineage and price books; returns it read back."""
-    base = work_path(spark, "datasets")
-    _write_partition(disks, base, "dataset_id", dataset_id)
+    """Stores a dataset with its lineage and price books; returns it read back.
+
+    The rows go to a new folder (or, with ``path``, an already stored table
+    is registered as they are, without copying).  The lineage row maps the
+    dataset id to that folder, so saving an id again replaces the dataset.
+    """
+    if path is None:
+        path = fresh_path(spark, "datasets", dataset_id)
+        disks.write.parquet(path)
     for name, book in (books or {}).items():
         _write_partition(book, work_path(spark, "price_books", name), "dataset_id", dataset_id)
     meta = lineage.select(
@@ -87,6 +94,7 @@ def save_dataset(
         F.lit(_now()).alias("created_at"),
         "*",
         F.lit(json.dumps(dict(params), sort_keys=True)).alias("parameters"),
+        F.lit(path).alias("path"),
     )
     _write_partition(meta, work_path(spark, "datasets_meta"), "dataset_id", dataset_id)
     return load_dataset(spark, dataset_id)
@@ -94,7 +102,11 @@ def save_dataset(
 
 def load_dataset(spark: SparkSession, dataset_id: str) -> DataFrame:
     """Reads a stored dataset back, with legacy column names upgraded."""
-    return upgrade_names(_read_partition(spark, work_path(spark, "datasets"), "dataset_id", dataset_id))
+    meta = _read_partition(spark, work_path(spark, "datasets_meta"), "dataset_id", dataset_id)
+    row = meta.select("path").first()
+    if row is None:
+        raise ValueError(f"no stored dataset {dataset_id!r}")
+    return upgrade_names(spark.read.parquet(row["path"]))
 
 
 def load_dataset_at(spark: SparkSession, path: str) -> DataFrame:
@@ -117,7 +129,7 @@ def save_parsed_dataset(estate, dataset_id: str = "inventory") -> DataFrame:
     books = {"disk": estate.books.book, "resolved": estate.books.resolved}
     if estate.books.infra is not None:
         books["infra"] = estate.books.infra
-    return save_dataset(spark, estate.parsed, dataset_id, lineage, params, books)
+    return save_dataset(spark, None, dataset_id, lineage, params, books, path=estate.parsed_path)
 
 
 def save_price_books(
@@ -134,31 +146,62 @@ def save_price_books(
     return out
 
 
-def save_run(
+def save_runs(
     spark: SparkSession,
-    run_id: str,
-    tables: Mapping[str, DataFrame],
-    scenario: DataFrame,
     model: str,
+    run_ids: list[str],
+    tables: Mapping[str, DataFrame],
+    scenarios: DataFrame,
     dataset_id: str,
 ) -> dict[str, DataFrame]:
-    """Stores the tables of one run and its metadata row; returns them read back."""
+    """Stores the tables of several runs at once; returns them read back.
+
+    Every table and ``scenarios`` (one row per run) carry a ``run_id``
+    column; each table is written in one job, partitioned by run, and a
+    rerun replaces exactly the partitions of its runs.
+    """
     out = {}
     for name, df in tables.items():
         path = work_path(spark, "runs", model, name)
-        _write_partition(df, path, "run_id", run_id)
-        out[name] = _read_partition(spark, path, "run_id", run_id)
-    meta = scenario.select(
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_id")
+            .parquet(path)
+        )
+        out[name] = spark.read.parquet(path).where(F.col("run_id").isin(run_ids))
+    params = [c for c in scenarios.columns if c != "run_id"]
+    meta = scenarios.select(
+        "run_id",
         F.lit(model).alias("model"),
         F.lit(dataset_id).alias("dataset_id"),
         F.lit(_now()).alias("created_at"),
-        F.to_json(F.struct(*scenario.columns)).alias("parameters"),
-        *[c for c in ("scenario_id", "name") if c in scenario.columns],
+        F.to_json(F.struct(*params)).alias("parameters"),
+        *[c for c in ("scenario_id", "name") if c in scenarios.columns],
+    )
+    (
+        meta.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id")
+        .parquet(work_path(spark, "runs_meta"))
     )
-    _write_partition(meta, work_path(spark, "runs_meta"), "run_id", run_id)
     return out
 
 
+def save_run(
+    spark: SparkSession,
+    run_id: str,
+    tables: Mapping[str, DataFrame],
+    scenario: DataFrame,
+    model: str,
+    dataset_id: str,
+) -> dict[str, DataFrame]:
+    """Stores the tables of one run and its metadata row; returns them read back."""
+    tagged = {k: v.withColumn("run_id", F.lit(run_id)) for k, v in tables.items()}
+    out = save_runs(spark, model, [run_id], tagged, scenario.withColumn("run_id", F.lit(run_id)), dataset_id)
+    return {k: v.drop("run_id") for k, v in out.items()}
+
+
 def write_plan(spark: SparkSession, plan_id: str, plan: DataFrame, terms: Mapping[str, object]) -> str:
     """Writes a migration plan with its terms as columns of every row."""
     path = work_path(spark, "plans")
