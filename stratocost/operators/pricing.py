@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocost.functions.tiers import TIER_MAX_GIB, TIERED_FAMILIES, tier_table
+from stratocost.functions.tiers import TIER_MAX_GIB, TIER_SHEET, TIERED_FAMILIES, tier_rows, tier_table
 from stratocost.session import BROADCAST_MAX_ROWS, cut_lineage, local_copy, stored
 from stratocost.sources import prices as P
 
@@ -95,20 +95,21 @@ def match_tier(floored: DataFrame, tiers: DataFrame | None = None) -> DataFrame:
     truncated size; sizes above the largest band get no tier.
     """
     spark: SparkSession = floored.sparkSession
-    t = F.broadcast(tiers if tiers is not None else tier_table(spark)).alias("t")
-    d = floored.withColumn("size_int", F.col("floored_gib").cast("long")).alias("d")
-    return d.join(
-        t,
-        (F.col("d.family") == F.col("t.family"))
-        & (F.col("d.size_int") > F.col("t.lo_gib"))
-        & (F.col("d.size_int") <= F.col("t.hi_gib")),
-        "left",
-    ).select(
-        "d.*",
-        F.col("t.tier"),
-        F.col("t.hi_gib").cast("double").alias("tier_gib"),
-        F.col("t.tier_iops"),
-        F.col("t.tier_mbps"),
+    t = F.broadcast(tiers if tiers is not None else tier_table(spark)).select(
+        F.col("family").alias("_tf"), F.col("hi_gib").alias("_th"), "tier", "tier_iops", "tier_mbps"
+    )
+    size = F.col("floored_gib").cast("long")
+    # Upper bound of the smallest band holding the size, so the lookup is an equi-join.
+    band = F.lit(None).cast("long")
+    for entry in reversed(TIER_SHEET):
+        band = F.when(size <= entry[0], F.lit(entry[0]).cast("long")).otherwise(band)
+    hdd_first = max(row[3] for row in tier_rows() if row[0] == "hdd" and row[2] < 0)
+    band = F.when(F.col("family") == "hdd", F.greatest(band, F.lit(hdd_first).cast("long"))).otherwise(band)
+    d = floored.withColumns({"size_int": size, "_band": band})
+    return (
+        d.join(t, (F.col("family") == F.col("_tf")) & (F.col("_band") == F.col("_th")), "left")
+        .withColumn("tier_gib", F.col("_th").cast("double"))
+        .drop("_tf", "_th", "_band")
     )
 
 
