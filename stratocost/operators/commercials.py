@@ -52,3 +52,23 @@ def portfolio_summary(committed: DataFrame, months: int = PORTFOLIO_MONTHS) -> D
         F.try_divide(F.col("base") - F.col("target"), F.when(F.col("base") != 0, F.col("base"))).alias("rate"),
         ((F.col("base") - F.col("target")) * F.lit(months)).alias("savings_60"),
     )
+
+
+def apply_commercials_by(summary: DataFrame, terms: DataFrame, key: str = "scenario_id") -> DataFrame:
+    """``apply_commercials`` with the terms of each row's scenario.
+
+    ``terms`` has one small row per scenario: discount, margin,
+    cloud_discount and min_rate; it is broadcast to the summary.
+    """
+    t = terms.select(key, F.col("discount").alias("_d"), F.col("margin").alias("_g"),
+                     F.col("cloud_discount").alias("_c"), F.col("min_rate").alias("_m"))
+    j = summary.join(F.broadcast(t), key)
+    target = F.col("licence_cost") * (F.lit(1.0) - F.col("_d")) * (F.lit(1.0) + F.col("_g")) + F.col("infra_cost")
+    base = F.col("baseline_cost") * (F.lit(1.0) - F.col("_c"))
+    return (
+        j.withColumns({"target": target, "base": base})
+        .withColumn("savings", F.col("base") - F.col("target"))
+        .withColumn("rate", F.when(F.col("base") == 0, F.lit(-1.0)).otherwise(F.col("savings") / F.col("base")))
+        .withColumn("included", (F.col("rate") >= F.col("_m")) & (F.col("base") > 0))
+        .drop("_d", "_g", "_c", "_m")
+    )

@@ -210,6 +210,13 @@ def write_plan(spark: SparkSession, plan_id: str, plan: DataFrame, terms: Mappin
     return path
 
 
+def write_plans(spark: SparkSession, plans: DataFrame) -> str:
+    """Writes several plans at once; ``plans`` carries plan_id and a terms column."""
+    path = work_path(spark, "plans")
+    plans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("plan_id").parquet(path)
+    return path
+
+
 def read_plan(spark: SparkSession, plan_id: str) -> DataFrame:
     """Reads a plan back; missing start is 1, done at least start, precedence middle."""
     df = _read_partition(spark, work_path(spark, "plans"), "plan_id", plan_id)
