@@ -199,7 +199,32 @@ def os_flag(root_flag: Column, not_os: Sequence[str] = NOT_OS_FLAGS) -> Column:
     return ~(root_flag.isNull() | lower_trim(root_flag).isin(list(not_os)))
 
 
-def flag_os_disks(df: DataFrame, not_os: Sequence[str] = NOT_OS_FLAGS) -> DataFrame:
+def os_flag_from_usage(usage: Column, data_marker: str | None = None,
+                       os_devices: Sequence[str] = ()) -> Column:
+    """OS-disk flag from a usage column, for exports without a root flag.
+
+    With a data marker, a disk is an OS disk when its usage differs from the
+    marker; without one, when the usage is blank or zero.  Usage values in
+    ``os_devices`` (device names such as ``/dev/sda``) always mark an OS disk.
+    """
+    u = lower_trim(usage)
+    if data_marker is not None:
+        flag = F.coalesce(u != F.lit(data_marker.strip().lower()), F.lit(True))
+    else:
+        flag = usage.isNull() | u.isin("", "0")
+    if os_devices:
+        flag = flag | F.coalesce(u.isin([d.strip().lower() for d in os_devices]), F.lit(False))
+    return flag
+
+
+def flag_os_disks(df: DataFrame, not_os: Sequence[str] = NOT_OS_FLAGS, rule: str = "flag",
+                  data_marker: str | None = None, os_devices: Sequence[str] = ()) -> DataFrame:
+    """Adds is_os by the chosen rule: ``flag`` (root flag column), ``usage``
+    (usage column) or ``none`` (no disk is an OS disk)."""
+    if rule == "usage":
+        return df.withColumn("is_os", os_flag_from_usage(F.col("disk_usage"), data_marker, os_devices))
+    if rule == "none":
+        return df.withColumn("is_os", F.lit(False))
     return df.withColumn("is_os", os_flag(F.col("root_flag"), not_os))
 
 

@@ -100,12 +100,28 @@ def vm_min_sku(rollup: DataFrame, catalog: DataFrame, use_mbps: bool = True) ->
     return rollup.withColumn("min_rank", rank.cast("int"))
 
 
-def vm_classes(priced: DataFrame, catalog: DataFrame) -> DataFrame:
+def cap_by_region(classes: DataFrame, vm_regions: DataFrame, region_ranks: DataFrame) -> DataFrame:
+    """Optional region rule: rank 500 drops to 200 where the region table ranks
+    every region a VM sits in below 500.
+
+    ``vm_regions`` has vm_name and region; a VM in several regions keeps the
+    highest rank any of them admits.
+    """
+    ranks = region_ranks.select(F.lower(F.btrim("region", F.lit(" \t"))).alias("region"), "rank") \
+        .groupBy("region").agg(F.max("rank").alias("_rr"))
+    allowed = vm_regions.join(F.broadcast(ranks), "region", "left").groupBy("vm_name").agg(
+        F.max(F.coalesce("_rr", F.lit(0))).alias("_cap"))
+    j = classes.join(allowed, "vm_name", "left")
+    capped = (F.col("min_rank") == 500) & F.coalesce(F.col("_cap") < 500, F.lit(False))
+    return j.withColumn("min_rank", F.when(capped, F.lit(200)).otherwise(F.col("min_rank")).cast("int")).drop("_cap")
+
+
+def vm_classes(priced: DataFrame, catalog: DataFrame, use_mbps: bool = True) -> DataFrame:
     """Per named VM: vm_tier and min_rank as put on its disks.
 
     A tier is kept only when the SKU rises above the base rank.
     """
-    prof = vm_min_sku(vm_tier(vm_rollup(priced)), catalog)
+    prof = vm_min_sku(vm_tier(vm_rollup(priced)), catalog, use_mbps)
     return prof.select(
         "vm_name",
         F.when(F.col("min_rank") > BASE_RANK, F.col("vm_tier")).otherwise(F.lit(0)).cast("int").alias("vm_tier"),

@@ -62,3 +62,14 @@ def test_floor(spark, disk_type, size, floored):
 def test_os_flag_reads_like_the_source_tool(spark, flag, is_os):
     df = spark.createDataFrame([(flag,)], "root_flag string")
     assert df.select(os_flag(df["root_flag"]).alias("x")).first()["x"] is is_os
+
+
+@pytest.mark.parametrize("usage, marker, devices, is_os", [
+    ("data", "data", (), False), ("os", "data", (), True), (None, "data", (), True),
+    ("", None, (), True), ("0", None, (), True), ("512", None, (), False), ("/dev/sda", None, ("/dev/sda",), True),
+])
+def test_os_flag_from_usage(spark, usage, marker, devices, is_os):
+    from stratocost.operators.cleaning import os_flag_from_usage
+
+    df = spark.createDataFrame([(usage,)], "disk_usage string")
+    assert df.select(os_flag_from_usage(df["disk_usage"], marker, devices).alias("x")).first()["x"] is is_os
