@@ -72,14 +72,24 @@ def stored(spark: SparkSession, key: str, build) -> DataFrame:
     ``input_fingerprint``), so a stored table is reused only for the same
     inputs.  The write is committed atomically by the Parquet committer.
     """
+    path = stored_path(spark, key)
+    if _has_file(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
+    # A folder left by an interrupted write is not reused and not removed: write beside it.
+    target = fresh_path(spark, "stored", f"{key}-retry") if _has_file(spark, path) else path
+    build().write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _has_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists (file or folder), through Spark's own file system."""
     from pyspark.errors import AnalysisException
 
-    path = stored_path(spark, key)
     try:
-        return spark.read.parquet(path)
+        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+        return True
     except AnalysisException:
-        build().write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+        return False
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
