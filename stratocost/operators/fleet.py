@@ -84,7 +84,7 @@ def expand_workload(items: DataFrame, templates: DataFrame) -> DataFrame:
     Unknown templates and invalid modes give nothing; items under one
     instance are dropped.
     """
-    t = F.broadcast(template_sizes(templates))
+    t = template_sizes(templates)
     mode = lower_trim("mode")
     it = items.withColumn("template_key", trimmed("template_key")).join(t, "template_key")
     count = (
@@ -203,7 +203,7 @@ def size_volumes(items: DataFrame, templates: DataFrame, efficiency: float = 0.6
     it = (
         items.where(lower_trim("mode") == "capacity")
         .withColumn("template_key", trimmed("template_key"))
-        .join(F.broadcast(t), "template_key")
+        .join(t, "template_key")
         .where(F.col("capacity_tib").isNotNull() & (F.col("capacity_tib") > 0))
     )
     fam = family_of(F.col("disk_type"))

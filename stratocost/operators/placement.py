@@ -43,7 +43,7 @@ def remap_zones(disks: DataFrame, zone_map: DataFrame) -> DataFrame:
     An exact (account, zone) entry wins; else the ``all`` entry for the zone;
     unmatched rows keep their zone and account.
     """
-    look = F.broadcast(zone_lookup(zone_map))
+    look = zone_lookup(zone_map)
     exact = look.select(F.col("m_account").alias("_ea"), F.col("m_zone").alias("_ez"),
                         F.col("m_physical").alias("_ep"), F.col("m_alias").alias("_el"))
     wild = look.where(F.col("m_account") == "all").select(
@@ -94,7 +94,7 @@ def replication_targets(placements: DataFrame, rules: DataFrame) -> DataFrame:
         ).alias("k"),
     ).select("region", "zone", "k.k_region", "k.k_zone")
     matched = keys.join(
-        F.broadcast(r), (F.col("k_region") == F.col("r_region")) & (F.col("k_zone") == F.col("r_zone")), "left"
+        r, (F.col("k_region") == F.col("r_region")) & (F.col("k_zone") == F.col("r_zone")), "left"
     )
     return matched.groupBy("region", "zone").agg(
         F.min_by("r_target", F.col("r_order")).alias("replica_zone")
@@ -157,7 +157,7 @@ def eligibility(disks: DataFrame, region_ranks: DataFrame | None) -> DataFrame:
         & F.col("region").isNotNull()
     if region_ranks is None:
         return disks.withColumn("eligible", base)
-    adm = F.broadcast(admitted_regions(region_ranks).withColumn("_adm", F.lit(True)).withColumnRenamed("region", "_ar"))
+    adm = admitted_regions(region_ranks).withColumn("_adm", F.lit(True)).withColumnRenamed("region", "_ar")
     return (
         disks.join(adm, F.col("region") == F.col("_ar"), "left")
         .withColumn("eligible", base & F.coalesce(F.col("_adm"), F.lit(False)))

@@ -51,7 +51,7 @@ def region_breakdown(usable: DataFrame, supported: DataFrame) -> DataFrame:
     )
     sup = supported.select(F.col("region").alias("_sr"), F.lit(True).alias("_sup"))
     any_sup = supported.limit(1).count() > 0
-    out = per_region.join(F.broadcast(sup), F.col("region") == F.col("_sr"), "left")
+    out = per_region.join(sup, F.col("region") == F.col("_sr"), "left")
     flag = F.coalesce(F.col("_sup"), F.lit(False)) if any_sup else F.lit(True)
     return out.select("region", "disks", "capacity_gib", "total_cost", flag.alias("supported"))
 

@@ -109,7 +109,7 @@ def cap_by_region(classes: DataFrame, vm_regions: DataFrame, region_ranks: DataF
     """
     ranks = region_ranks.select(F.lower(F.btrim("region", F.lit(" \t"))).alias("region"), "rank") \
         .groupBy("region").agg(F.max("rank").alias("_rr"))
-    allowed = vm_regions.join(F.broadcast(ranks), "region", "left").groupBy("vm_name").agg(
+    allowed = vm_regions.join(ranks, "region", "left").groupBy("vm_name").agg(
         F.max(F.coalesce("_rr", F.lit(0))).alias("_cap"))
     j = classes.join(allowed, "vm_name", "left")
     capped = (F.col("min_rank") == 500) & F.coalesce(F.col("_cap") < 500, F.lit(False))

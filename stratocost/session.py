@@ -1,4 +1,12 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder, stored tables and size-checked broadcasts.
+
+Joins with configuration tables (catalogs, maps, rules, templates) carry no
+broadcast hint: Spark's planner broadcasts them when their estimated size is
+under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them otherwise,
+and adaptive execution re-checks sizes at run time.  Explicit hints are
+kept for tables whose size is bounded by construction (tier sheet, offset
+tables, scenario tables) or checked here (``small``, ``local_copy``).
+"""
 
 from __future__ import annotations
 

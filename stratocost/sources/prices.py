@@ -128,7 +128,7 @@ def infra_price_book(items: DataFrame, catalog: DataFrame) -> DataFrame:
     12 or 36 months.  A key without exactly one distinct rate (conflicting
     rates, or only a missing price) gets 0 and ``ambiguous``.
     """
-    vms = F.broadcast(catalog.select("sku", "vm_size"))
+    vms = catalog.select("sku", "vm_size")
     term_months = (
         F.when(F.col("reservation_term").contains("1"), F.lit(12.0))
         .when(F.col("reservation_term").contains("3"), F.lit(36.0))
@@ -199,7 +199,7 @@ def peering_rates(items: DataFrame, regions: DataFrame) -> DataFrame:
     g_out = F.lit(fb["g_out"] if fb["g_out"] is not None else DEFAULT_PEERING_PER_GB).cast("double")
     return (
         regions.select("region").where(F.col("region").isNotNull()).distinct()
-        .join(F.broadcast(regional), "region", "left")
+        .join(regional, "region", "left")
         .select(
             "region",
             F.coalesce("r_in", g_in).alias("ingress"),

@@ -100,7 +100,7 @@ class ExportIngest:
         )
         sup = supported_regions(array_catalog, service_catalog)
         any_sup = sup.limit(1).count() > 0
-        j = per_region.join(F.broadcast(sup.select(F.col("region").alias("_sr"))), F.col("region") == F.col("_sr"),
+        j = per_region.join(sup.select(F.col("region").alias("_sr")), F.col("region") == F.col("_sr"),
                             "left")
         flag = F.col("_sr").isNotNull() if any_sup else F.lit(True)
         return j.select("region", "disks", "capacity_gib", "total_cost", flag.alias("supported"))
