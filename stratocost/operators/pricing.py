@@ -104,7 +104,9 @@ def match_tier(floored: DataFrame, tiers: DataFrame | None = None) -> DataFrame:
     for entry in reversed(TIER_SHEET):
         band = F.when(size <= entry[0], F.lit(entry[0]).cast("long")).otherwise(band)
     hdd_first = max(row[3] for row in tier_rows() if row[0] == "hdd" and row[2] < 0)
-    band = F.when(F.col("family") == "hdd", F.greatest(band, F.lit(hdd_first).cast("long"))).otherwise(band)
+    # greatest() skips nulls, so a size above the sheet must stay without a band.
+    band = F.when((F.col("family") == "hdd") & band.isNotNull(),
+                  F.greatest(band, F.lit(hdd_first).cast("long"))).otherwise(band)
     d = floored.withColumns({"size_int": size, "_band": band})
     return (
         d.join(t, (F.col("family") == F.col("_tf")) & (F.col("_band") == F.col("_th")), "left")

@@ -1047,3 +1047,26 @@ FROM parsed_eligible pe
 LEFT JOIN zm e ON e.m_account = pe.account AND e.m_zone = pe.zone
 LEFT JOIN zm w ON w.m_account = 'all' AND w.m_zone = pe.zone
 LEFT JOIN repl rp ON rp.region = pe.region AND rp.zone = pe.zone"""
+
+EXPAND_FLEET_SQL = """
+WITH ok AS (
+    SELECT * FROM fleet_specs
+    WHERE instances >= 1
+      AND len(list_filter(drives, lambda d: (d.iops IS NOT NULL OR d.mbps IS NOT NULL)
+                                  AND NOT coalesce(d.disk_type IN ('PremiumV2_LRS', 'UltraSSD_LRS'), false))) = 0
+)
+SELECT s.spec_id, s.accounts[a.i] AS account, s.zones[z.i] AS zone, s.networks[n.i] AS network,
+       CAST(k.inst AS INTEGER) AS instance, CAST(d.i AS INTEGER) AS drive_no,
+       printf('%s-%d-a%d-z%d-n%d-%04d',
+              CASE WHEN trim(s.prefix, e' \\t') <> '' THEN trim(s.prefix, e' \\t') ELSE 'vm' END,
+              s.spec_id, a.i - 1, z.i - 1, n.i - 1, k.inst) AS vm_name,
+       s.region, s.drives[d.i].disk_type AS disk_type, s.drives[d.i].root AS root,
+       s.drives[d.i].size_gib AS size_gib, s.drives[d.i].iops AS iops, s.drives[d.i].mbps AS mbps,
+       CASE WHEN s.drives[d.i].min_sku IS NULL OR lower(trim(s.drives[d.i].min_sku, e' \\t')) = 'none'
+            THEN s.min_sku ELSE s.drives[d.i].min_sku END AS min_sku
+FROM ok s,
+     (SELECT unnest(generate_series(1, len(s.accounts))) AS i) a,
+     (SELECT unnest(generate_series(1, len(s.zones))) AS i) z,
+     (SELECT unnest(generate_series(1, len(s.networks))) AS i) n,
+     (SELECT unnest(generate_series(1, s.instances)) AS inst) k,
+     (SELECT unnest(generate_series(1, len(s.drives))) AS i) d"""

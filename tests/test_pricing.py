@@ -40,12 +40,15 @@ def test_worked_examples(spark):
         assert r["price_status"] == "ok"
 
 
+@pytest.mark.parametrize("disk_type", ["Premium_LRS", "Standard_LRS", "StandardSSD_LRS"])
 @pytest.mark.parametrize("size, tier_gib, reject", [
     ("4", 4.0, None), ("5", 8.0, None), ("32768", 32768.0, None), ("32768.9", 32768.0, None),
-    ("32769", None, "size above tier maximum"),
+    ("32769", None, "size above tier maximum"), ("40000", None, "size above tier maximum"),
 ])
-def test_tier_edges(spark, size, tier_gib, reject):
-    r = _priced(spark, [disk(2, "Premium_LRS", size)])[2]
+def test_tier_edges(spark, disk_type, size, tier_gib, reject):
+    if disk_type == "Standard_LRS" and tier_gib is not None and tier_gib < 32:
+        tier_gib = 32.0
+    r = _priced(spark, [disk(2, disk_type, size)])[2]
     assert r["paid_gib"] == tier_gib and r["reject_reason"] == reject
     if reject:
         assert r["total_cost"] is None and r["price_status"] is None
