@@ -62,12 +62,13 @@ class ExportIngest:
         priced = flag_os_disks(priced_inventory(batch, self.books))
         priced = eligibility(priced, self.region_ranks).withColumnRenamed("size_gib", "raw_size_gib") \
             .withColumnRenamed("floored_gib", "size_gib")
-        refused = priced.where(F.col("reject_reason").isNotNull()).select(
+        _write_batch(priced, self.path("inventory"), batch_id)
+        # Later steps read the written batch instead of pricing it again.
+        stored = self.spark.read.parquet(self.path("inventory")).where(F.col("batch_id") == batch_id)
+        refused = stored.where(F.col("reject_reason").isNotNull()).select(
             "export_file", "line_no", "disk_id", F.col("reject_reason").alias("reason")
         )
-        _write_batch(priced, self.path("inventory"), batch_id)
         _write_batch(no_type.unionByName(refused), self.path("rejected"), batch_id)
-        stored = self.spark.read.parquet(self.path("inventory")).where(F.col("batch_id") == batch_id)
         partial = (
             stored.where(F.col("eligible") & F.col("reject_reason").isNull())
             .groupBy("region")
