@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 SAMPLES = 100  # sampled keys for each range
 
 
-def in_order(df: DataFrame, key: str, ties: list[str]) -> DataFrame:
+def in_order(df: DataFrame, key: str, ties: list[str], keys: DataFrame | None = None) -> DataFrame:
     """Deals ``df`` out in ranges of ``key`` (never null), each range sorted by key and ``ties``.
 
     Adds ``range`` and ``side``.  A range has its own rows at side 0.  Before
     them, at side -1, come copies of the last rows of the range before, and
     after them, at side 1, copies of the first rows of the next, so that every
     row meets both neighbours.  The order is a circle: the first range follows
-    the last.
+    the last.  ``keys`` may give the same keys at less cost than ``df``.
     """
-    keys = df.select(key)
+    keys = (df if keys is None else keys).select(key)
     total = keys.count()
     ranges = max(keys.rdd.getNumPartitions(), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     share = min(1.0, SAMPLES * ranges / max(total, 1))

@@ -25,7 +25,7 @@ from stratocost.llm.words import blocks
 SEQUENCE = 4096
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
-CACHED_WORDS = 400_000  # words whose ids a task remembers
+CACHED_WORDS = 1_000_000  # words whose ids a task remembers
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -52,11 +52,18 @@ class Encoder:
         except KeyError:
             if len(self.cache) > CACHED_WORDS:
                 self.cache.clear()
-            new = list({w for w in words if w not in self.cache})
-            for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.cache[word] = np.array(code.ids, "<u4").tobytes()
+            self.learn({w for w in words if w not in self.cache})
             return b"".join(map(self.cache.__getitem__, words))
 
+    def learn(self, words: set[str]) -> None:
+        """Adds words to the cache.  A full stop or comma after letters is a token of its own, and case doesn't count."""
+        parts = {w: (w[:-1], w[-1]) if w[-1] in ".," and w[:-1].isalpha() else (w,) for w in words}
+        parts = {w: tuple(p.lower() if p.isascii() else p for p in pair) for w, pair in parts.items()}
+        new = list({p for pair in parts.values() for p in pair} - self.cache.keys())
+        for part, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.cache[part] = np.array(code.ids, "<u4").tobytes()
+        self.cache.update({w: b"".join(self.cache[p] for p in pair) for w, pair in parts.items()})
+
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
     """Cuts each document's ids into pieces of at most ``length``.

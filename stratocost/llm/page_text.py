@@ -187,7 +187,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     def batch_of(out):
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.string(), pa.string(), pa.int64()))], names=["page_id", "url", "text", "n_chars"])
 
-    return in_order(parsed, "place", ["page_id"]).mapInArrow(compare, "page_id long, url string, text string, n_chars long")
+    return in_order(parsed, "place", ["page_id"], own).mapInArrow(compare, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
