@@ -59,7 +59,7 @@ class Encoder:
         """Adds words to the cache.  A full stop or comma after letters is a token of its own, and case doesn't count."""
         parts = {w: (w[:-1], w[-1]) if w[-1] in ".," and w[:-1].isalpha() else (w,) for w in words}
         parts = {w: tuple(p.lower() if p.isascii() else p for p in pair) for w, pair in parts.items()}
-        new = list({p for pair in parts.values() for p in pair} - self.cache.keys())
+        new = list({p for pair in parts.values() for p in pair if p not in self.cache})
         for part, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.cache[part] = np.array(code.ids, "<u4").tobytes()
         self.cache.update({w: b"".join(self.cache[p] for p in pair) for w, pair in parts.items()})
