@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 TRIM_CHARS = " \t"
 
 # A plain decimal: optional sign, digits, at most one decimal point.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def trimmed(c: Column | str) -> Column:

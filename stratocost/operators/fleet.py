@@ -41,9 +41,15 @@ def invalid_drive(d: Column) -> Column:
 
 
 def rejected_specs(specs: DataFrame) -> DataFrame:
-    """Specs refused whole, with the reason."""
-    return specs.where(F.exists("drives", invalid_drive)).select(
-        "spec_id", F.lit("iops on tiered disk").alias("reason")
+    """The drives for which a spec is refused whole, with the reason."""
+    drives = specs.select("spec_id", "customer", "description", F.posexplode("drives").alias("place", "drive"))
+    return drives.where(invalid_drive(F.col("drive"))).select(
+        "spec_id",
+        (F.col("place") + 1).alias("drive_no"),
+        "customer",
+        "description",
+        "drive.disk_type",
+        F.lit("iops on tiered disk").alias("reason"),
     )
 
 

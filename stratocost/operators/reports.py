@@ -155,7 +155,7 @@ def region_capacity_sketch(usable: DataFrame, accuracy: int = 10000) -> DataFram
     """Approximate distinct VMs and size percentiles per region (mergeable sketches)."""
     return usable.groupBy("region").agg(
         F.count(F.lit(1)).alias("disks"),
-        F.approx_count_distinct("vm_name", 0.02).alias("approx_vms"),
+        F.approx_count_distinct("vm_name", 0.01).alias("approx_vms"),
         F.percentile_approx("size_gib", 0.5, accuracy).alias("p50_gib"),
         F.percentile_approx("size_gib", 0.95, accuracy).alias("p95_gib"),
     )

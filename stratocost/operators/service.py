@@ -41,8 +41,10 @@ class ServiceCatalog:
 
     @classmethod
     def from_table(cls, service_catalog: DataFrame) -> "ServiceCatalog":
-        # The catalog is a one-row configuration table.
-        r = service_catalog.first()
+        rows = service_catalog.limit(2).collect()
+        if len(rows) != 1:
+            raise ValueError("the service catalog must have exactly one SKU")
+        r = rows[0]
         tiers = sorted(((t["mbps"], t["iops"]) for t in r["tiers"]), key=lambda t: (t[1], t[0]))
         return cls(
             sku=r["sku"],
