@@ -105,6 +105,20 @@ def split_words(data: np.ndarray, offsets: np.ndarray, table: bytes = WORD, clas
     return Words(hashes, start, end, doc, first)
 
 
+def split_column(column: pa.Array, table: bytes = WORD, classes: bytes | None = None, size: int = BLOCK_BYTES) -> Words:
+    """``split_words`` of a large column, a block at a time, so that memory follows the words and not the bytes."""
+    parts, texts, words, place = [], 0, 0, 0
+    for block in blocks([pa.record_batch([column], names=["text"])], size=size):
+        data, offsets = utf8(block.column("text"))
+        part = split_words(data, offsets, table, classes)
+        parts.append(Words(part.hashes, part.start + place, part.end + place, part.doc + texts, part.first[:-1] + words))
+        texts, words, place = texts + len(block), words + len(part.hashes), place + len(data)
+    if not parts:
+        return split_words(*utf8(column), table, classes)
+    whole = Words(*map(np.concatenate, zip(*parts)))
+    return whole._replace(first=np.append(whole.first, words))
+
+
 def runs(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``length`` words within a text, and the run's text.
 

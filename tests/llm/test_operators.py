@@ -12,9 +12,11 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stratocost.llm import fingerprints, language_id, language_model, near_duplicates, overlaps, packing, page_text, quality, sentence_spans, url_rules
+from stratocost.llm.words import split_column, split_words, utf8
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, range string"
 ODD = [None, "", "   ", "!?", "a", "É", "the the the the the the the"]
@@ -128,6 +130,13 @@ def test_overlaps(spark):
     assert [r.doc_id for r in overlaps.remove_contaminated(docs, items).orderBy("doc_id").collect()] == [1, 3]
 
 
+def test_split_column_equals_one_split():
+    texts = pa.array(["one two", None, "", "Three, four. five", "x" * 50, " ", "six"], pa.string())
+    whole, parts = split_words(*utf8(texts)), split_column(texts, size=8)
+    assert all((a == b).all() and len(a) == len(b) for a, b in zip(whole, parts))
+    assert not len(split_column(texts[:0]).hashes)
+
+
 def test_quality(spark):
     rng = random.Random(3)
     good = [" ".join(rng.choice("the of and house tree river walks over".split()) for _ in range(40)) for _ in range(300)]
