@@ -26,6 +26,9 @@ SEQUENCE = 4096
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 CACHED_WORDS = 1_000_000  # words whose ids a task remembers
+WORD_END = "</w>"  # how the vocabulary marks tokens that end a word
+SIGNS = ".,;:!?#$%&*()"
+AFTER_LATIN = "\u0250"  # letters before it have one lower case wherever they stand
 _encoders: dict[str, "Encoder"] = {}
 
 
@@ -41,28 +44,47 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.cache = Tokenizer.from_file(path), {}
+        self.tokenizer, self.cache = Tokenizer.from_file(path), {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens that end a word
+        self.last[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
-    def ids(self, text: str) -> bytes:
-        if "<|" in text or any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.split()
-        try:
-            return b"".join(map(self.cache.__getitem__, words))
-        except KeyError:
-            if len(self.cache) > CACHED_WORDS:
-                self.cache.clear()
-            self.learn({w for w in words if w not in self.cache})
-            return b"".join(map(self.cache.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        whole = ["<|" in t or any(c in t for c in "\x1c\x1d\x1e\x1f") for t in texts]
+        split = [[] if special else t.split() for t, special in zip(texts, whole)]
+        words = set().union(*split)
+        if len(self.cache) > CACHED_WORDS:
+            self.cache = {"": b""}
+        self.learn({w for w in words if w not in self.cache})
+        return [self.one(t) if special else b"".join(map(self.cache.__getitem__, s)) for t, s, special in zip(texts, split, whole)]
+
+    def one(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def learn(self, words: set[str]) -> None:
-        """Adds words to the cache.  A full stop or comma after letters is a token of its own, and case doesn't count."""
-        parts = {w: (w[:-1], w[-1]) if w[-1] in ".," and w[:-1].isalpha() else (w,) for w in words}
-        parts = {w: tuple(p.lower() if p.isascii() else p for p in pair) for w, pair in parts.items()}
-        new = list({p for pair in parts.values() for p in pair if p not in self.cache})
+        """Adds words to the cache.  Signs after letters are a token run of their own, and case doesn't count."""
+        words, stems, signs = list(words), [], []
+        for word in words:
+            stem = word.rstrip(SIGNS)
+            lower = stem.lower()
+            if lower.isalpha():
+                stems.append(lower if max(stem) < AFTER_LATIN else stem)
+                signs.append(word[len(stem) :])
+            else:
+                stems.append(word)
+                signs.append("")
+        new = [p for p in {*stems, *signs} if p not in self.cache]
+        # Words of letters alone are encoded as one text, and its ids divided at the ends of words.
+        plain = [p for p in new if p.lower().isalpha()]
+        ids = self.one(" ".join(plain))
+        ends = (4 * np.flatnonzero(self.last[np.frombuffer(ids, "<u4")]) + 4).tolist()
+        if len(ends) == len(plain):
+            self.cache.update(zip(plain, (ids[a:b] for a, b in zip([0, *ends], ends))))
+            new = [p for p in new if p not in self.cache]
         for part, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.cache[part] = np.array(code.ids, "<u4").tobytes()
-        self.cache.update({w: b"".join(self.cache[p] for p in pair) for w, pair in parts.items()})
+        for word, stem, sign in zip(words, stems, signs):
+            self.cache[word] = self.cache[stem] + self.cache[sign]
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end_id: int = END_ID) -> DataFrame:
@@ -78,8 +100,9 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end_i
         part, seen, end = TaskContext.get().partitionId(), [0] * (length + 1), np.array([end_id], "<u4").tobytes()
         for block in blocks(batches):
             rows = []
-            for doc, text in zip(block.column("doc_id").to_pylist(), block.column("text").to_pylist()):
-                ids = encoder.ids(text or "") + end
+            texts = encoder.encode([t or "" for t in block.column("text").to_pylist()])
+            for doc, ids in zip(block.column("doc_id").to_pylist(), texts):
+                ids += end
                 total = len(ids) // 4
                 for start in range(0, total, length):
                     piece = ids[4 * start : 4 * (start + length)]

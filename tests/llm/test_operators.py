@@ -53,6 +53,16 @@ def test_packing(docs):
     assert sum(r.length for r in out) == sum(len(plain.encode(r.text or "", add_special_tokens=False).ids) + 1 for r in docs.collect())
 
 
+def test_words_encode_like_whole_texts():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    # Made-up strings of letters, signs and marks that change with case, composition or place.
+    draw = random.Random(3)
+    texts = ["".join(draw.choice("aÉé İıΣσς'.,!#_1²\u0301\u0308가ǅẞK\u200d中") for _ in range(draw.randint(0, 14))) for _ in range(5000)]
+    texts += ["", "It's the end. THE END!!", "a <|endoftext|> b", "a\x1cb c"]
+    for _ in range(2):  # with an empty cache, then with a full one
+        assert encoder.encode(texts) == [encoder.one(t) for t in texts]
+
+
 def test_packing_fills(spark):
     rng = random.Random(4)
     histogram = dict(Counter(rng.randrange(1, 400) for _ in range(5000)))
