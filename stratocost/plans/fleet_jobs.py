@@ -41,8 +41,7 @@ def expand_workload_job(spark: SparkSession, root: str) -> DataFrame:
 def estimate_vm_costs_job(spark: SparkSession, root: str) -> DataFrame:
     """Per planned VM of the workload items: storage, compute and total estimate."""
     t = Estate(spark, root).tables
-    rows = G.expand_workload(t.workload_items, t.vm_templates)
-    return G.estimate_vm_costs(rows, ["item_id", "instance", "template_key"])
+    return G.estimate_vm_costs(t.workload_items, t.vm_templates, t.drive_rates, t.compute_rates)
 
 
 def size_volumes_job(spark: SparkSession, root: str) -> DataFrame:

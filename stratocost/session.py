@@ -69,8 +69,16 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stored_path(spark: SparkSession, key: str) -> str:
-    return work_path(spark, "stored", key)
+def stored_path(spark: SparkSession, key: str) -> str | None:
+    """The folder of the complete table stored under ``key``, or None."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        records = spark.read.schema("folder string").json(work_path(spark, "stored", key, "complete")).collect()
+    except AnalysisException:  # nothing stored yet
+        return None
+    # Two jobs that built the table at the same time left a record each.
+    return min((r["folder"] for r in records), default=None)
 
 
 def stored(spark: SparkSession, key: str, build) -> DataFrame:
@@ -78,26 +86,17 @@ def stored(spark: SparkSession, key: str, build) -> DataFrame:
 
     ``key`` must identify the inputs and settings of ``build`` (see
     ``input_fingerprint``), so a stored table is reused only for the same
-    inputs.  The write is committed atomically by the Parquet committer.
+    inputs.  Each write takes a new folder, which is recorded once it is
+    complete; what an interrupted write left behind is never read.
     """
     path = stored_path(spark, key)
-    if _has_file(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    # A folder left by an interrupted write is not reused and not removed: write beside it.
-    target = fresh_path(spark, "stored", f"{key}-retry") if _has_file(spark, path) else path
-    build().write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
-def _has_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists (file or folder), through Spark's own file system."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+    if path is None:
+        target = fresh_path(spark, "stored", key, "tables")
+        build().write.parquet(target)
+        record = spark.createDataFrame([(target,)], "folder string").coalesce(1)
+        record.write.mode("append").json(work_path(spark, "stored", key, "complete"))
+        path = stored_path(spark, key)
+    return spark.read.parquet(path)
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:

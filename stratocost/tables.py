@@ -3,8 +3,8 @@
 A folder holds one ``<name>.parquet`` per table: ``disk_inventory`` (exported
 disk lines), ``price_pages`` (saved retail price pages), ``array_catalog``,
 ``service_catalog``, ``scenarios``, ``zone_map``, ``replication_rules``,
-``region_ranks``, ``fleet_specs``, ``vm_templates``, ``workload_items`` and
-``move_priorities``.
+``region_ranks``, ``fleet_specs``, ``vm_templates``, ``workload_items``,
+``move_priorities``, ``drive_rates`` and ``compute_rates``.
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stratocost.operators.fleet import expand_fleet, expand_workload, rejected_specs, size_volumes
+from stratocost.operators.fleet import estimate_vm_costs, expand_fleet, expand_workload, rejected_specs, size_volumes
 
 DRIVES = ("array<struct<disk_type:string, root:boolean, size_gib:double, iops:bigint, mbps:bigint, role:string, "
           "status:string, min_sku:string>>")
@@ -47,3 +47,34 @@ def test_workload_by_count_and_capacity(spark):
     assert (first["region"], first["zone"], first["template_key"]) == ("eastus", "0", "t1")
     vols = {r["item_id"]: r for r in size_volumes(items, templates).collect()}
     assert vols[2]["volumes"] == 1 and vols[2]["volume_gib"] == 8192
+
+
+def test_vm_costs_by_hand(spark):
+    def drive(kind, size, iops=None, mbps=None):
+        return kind, False, size, iops, mbps, "data", None, None
+
+    templates = spark.createDataFrame([
+        ("steps", "S", [drive("Premium_LRS", 100.0), drive("Premium_LRS", 64.0)]),
+        ("metered", "S", [drive("PremiumV2_LRS", 10.0, 3500, 100)]),
+        ("too large", "S", [drive("Premium_LRS", 500.0), drive("Premium_LRS", 64.0)]),
+        ("no family", "none", [drive("Standard_LRS", 64.0)]),
+        ("no compute", "null", [drive("Premium_LRS", 1.0)]),
+        ("bare", "S", []),
+    ], f"template_key string, vm_size string, drives {DRIVES}").selectExpr("*", "'' as min_sku", "'' as label")
+    card = spark.createDataFrame([
+        ("premium", None, None, None, None, None, [(128, 20.0), (64, 10.0)]),
+        ("premium_v2", 0.5, 0.01, 1.0, 3000, 125, None),
+    ], "family string, per_gib double, per_iops double, per_mbps double, free_iops long, free_mbps long, "
+       "steps array<struct<up_to_gib:bigint, month_rate:double>>")
+    compute = spark.createDataFrame([("S", 100.0), ("null", None)], "vm_size string, month_rate double")
+    items = templates.selectExpr("1L as item_id", "'w' as workload", "template_key", "'count' as mode", "2L as count", "cast(null as double) as capacity_tib")
+    rows = estimate_vm_costs(items, templates, card, compute).collect()
+    assert len(rows) == 12
+    assert {r.template_key: (r.drives, r.storage, r.compute, r.total, r.status) for r in rows} == {
+        "steps": (2, 30.0, 100.0, 130.0, "priced"),
+        "metered": (1, 10.0, 100.0, 110.0, "priced"),
+        "too large": (2, None, 100.0, None, "no drive price"),
+        "no family": (1, None, None, None, "no prices"),
+        "no compute": (1, 10.0, None, None, "no compute price"),
+        "bare": (0, 0.0, 100.0, 100.0, "priced"),
+    }

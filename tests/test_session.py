@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import pytest
 
-from stratocost.session import stored, stored_path
+from stratocost.session import stored, stored_path, work_path
 
 
-def test_stored_builds_once_and_skips_interrupted_folders(spark):
+def test_stored_builds_once(spark):
     calls = []
 
     def build():
@@ -17,7 +17,18 @@ def test_stored_builds_once_and_skips_interrupted_folders(spark):
     assert stored(spark, "t-once", build).count() == 5
     assert stored(spark, "t-once", build).count() == 5
     assert len(calls) == 1
-    # A folder left by an interrupted write (no success marker).
-    os.makedirs(os.path.join(stored_path(spark, "t-broken"), "_temporary"), exist_ok=True)
-    assert stored(spark, "t-broken", build).count() == 5
-    assert len(calls) == 2
+
+
+def test_interrupted_write_is_never_read(spark):
+    def broken():
+        # The write fails after some rows; made up for the test.
+        return spark.range(0, 5, 1, 5).selectExpr("if(id = 4, raise_error('stopped'), id) as id")
+
+    with pytest.raises(Exception, match="stopped"):
+        stored(spark, "t-broken", broken)
+    assert stored_path(spark, "t-broken") is None
+    assert stored(spark, "t-broken", lambda: spark.range(5)).count() == 5
+    assert spark.read.parquet(stored_path(spark, "t-broken")).count() == 5
+    # A leftover beside the complete table, without a record.
+    spark.range(2).write.parquet(work_path(spark, "stored", "t-broken", "tables", "leftover"))
+    assert stored(spark, "t-broken", broken).count() == 5
