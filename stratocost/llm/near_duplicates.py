@@ -8,8 +8,10 @@ Two signatures agree in a component with the probability Jaccard similarity.
 
 Texts that agree in a whole band of components are candidates.  Within a band
 all meet one pivot, never each other, and an exact comparison of the word runs
-follows.  Members that no pivot has linked yet meet other pivots in further
-rounds.  Linked texts form classes by repeated contraction.
+follows.  The pivot then leaves the band, and a band whose texts are all linked
+is done.  After some rounds only crowded bands are left, of texts that share
+much but not enough; these texts meet by their rarest word runs, which finds
+every similar pair.  Linked texts form classes by repeated contraction.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ SHINGLE = 5  # words in a run
 SIMILARITY = 0.8
 COMPONENTS = 128  # a power of two
 BANDS, ROWS = 25, 5  # finds 99.99 % of the pairs with similarity 0.8
-ROUNDS = 4  # of pivots
+ROUNDS = 4  # of pivots, before the texts still apart meet by their rarest runs
 
 
 def weighted_runs(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,24 +124,55 @@ def components(links: DataFrame) -> DataFrame:
     return roots
 
 
+def similar_across(crowd: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of different groups in ``crowd`` (member, group) with at least the given Jaccard similarity.
+
+    With all runs ordered from rare to common, the first run that two similar
+    texts share comes early in both.  So texts meet only by their first runs,
+    and what a whole crowd shares brings nobody together.
+    """
+    held = texts.join(crowd, F.col("text_key") == F.col("member")).select("member", "group", F.explode("runs").alias("run"))
+    ranked = held.join(held.groupBy("run").agg(F.count("*").alias("n")), "run").groupBy("member", "group").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs"))
+    size = F.size("runs")
+    early = F.slice("runs", F.lit(1), (F.floor(size * (1 - least) + 1e-6) + 1).cast("int"))
+    first = ranked.select("member", "group", size.alias("size"), F.posexplode(early).alias("at", "of")).where("of.n > 1").select("member", "group", "size", "at", "of.run")
+    first = keep(first, "rare-runs")
+    # Members of a run's largest group meet only those of other groups.
+    groups = first.groupBy("run", "group").agg(F.count("*").alias("n")).groupBy("run").agg(F.max_by("group", "n").alias("largest"), F.count("*").alias("groups"))
+    first = first.join(groups.where("groups > 1").select("run", "largest"), "run")
+    one, other = (x.select("run", *(F.col(c).alias(f"{c}_{side}") for c in ("member", "group", "size", "at"))) for x, side in ((first.where("group != largest"), "a"), (first, "b")))
+    most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))  # runs that both can share from here on
+    met = one.join(other, "run").where((F.col("group_a") != F.col("group_b")) & (most >= least * (F.col("size_a") + F.col("size_b") - most)))
+    return similar(met.select(F.least("member_a", "member_b").alias("a"), F.greatest("member_a", "member_b").alias("b")).distinct(), texts, least)
+
+
 def link_rounds(members: DataFrame, texts: DataFrame, least: float) -> DataFrame | None:
     """Classes (node, root) of texts that share a band in ``members`` (member, band); None without any link."""
     links = roots = None
-    for turn in range(ROUNDS):
-        if roots is None:
-            known = members.withColumn("group", F.col("member"))
+    known = members.withColumn("group", F.col("member"))
+    for turn in range(ROUNDS + 1):
+        if turn < ROUNDS:
+            # One pivot for each band: at first the same for as many bands as possible, then by lot.
+            luck = F.xxhash64("member", "band", F.lit(turn)) if turn else F.col("member")
+            pivots = known.groupBy("band").agg(F.min(F.struct(luck.alias("luck"), F.col("member").alias("pivot"), F.col("group").alias("of"))).alias("p"))
+            met = known.join(pivots.select("band", "p.pivot", "p.of"), "band").where("member != pivot")
+            pairs = met.where("group != of").select(F.least("member", "pivot").alias("a"), F.greatest("member", "pivot").alias("b")).distinct()
+            new = similar(pairs, texts, least)
         else:
-            known = members.join(roots, F.col("member") == F.col("node"), "left").select("member", "band", F.coalesce("root", "member").alias("group"))
-        # One pivot for each band: at first the same for as many bands as possible, then by lot.
-        luck = F.xxhash64("member", "band", F.lit(turn)) if turn else F.col("member")
-        pivots = known.groupBy("band").agg(F.min(F.struct(luck.alias("luck"), F.col("member").alias("pivot"), F.col("group").alias("of"))).alias("p"))
-        met = known.join(pivots.select("band", "p.pivot", "p.of"), "band").where("group != of")
-        pairs = met.select(F.least("member", "pivot").alias("a"), F.greatest("member", "pivot").alias("b")).distinct()
-        new = keep(similar(pairs, texts, least), "links")
-        if new.isEmpty():
+            new = similar_across(known.select("member", "group").distinct(), texts, least)
+        new = keep(new, "links")
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            roots = components(links)
+        if turn == ROUNDS:
+            break
+        known = met.select("member", "band", "group")
+        if roots is not None:
+            known = known.drop("group").join(roots, F.col("member") == F.col("node"), "left").select("member", "band", F.coalesce("root", "member").alias("group"))
+        several = known.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most").select("band")
+        known = keep(known.join(several, "band"), "members")
+        if known.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        roots = components(links)
     return roots
 
 

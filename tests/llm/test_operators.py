@@ -93,6 +93,15 @@ def test_near_duplicates(spark, docs):
     assert kept[100] == 1 and not kept[101] and not kept[103] and kept[102] == 1 and not kept[8] and kept[None] == 1
 
 
+def test_near_duplicates_in_a_crowd(spark):
+    # All texts share a passage and are 0.73 alike; each and the next one are 0.81 alike.
+    passage = " ".join(f"s{k}" for k in range(300))
+    own = lambda i: " ".join([*(f"p{i // 2}x{k}" for k in range(18)), *(f"o{i}x{k}" for k in range(36))])
+    texts = spark.createDataFrame([(i, f"{passage} {own(i)}") for i in range(600)], "doc_id long, text string")
+    out = {r.doc_id: r.class_id for r in near_duplicates.classes(texts).collect()}
+    assert out == {i: i - i % 2 for i in range(600)}
+
+
 def test_signatures_estimate_similarity():
     doc, run = np.repeat([0, 1], 300), np.concatenate([np.arange(300), np.arange(60, 360)]).astype(np.uint64)
     a, b = near_duplicates.signatures(doc, run, np.ones(600), 2, 1024)
