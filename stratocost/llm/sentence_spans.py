@@ -1,7 +1,7 @@
 """Substring deduplication by sliding sentence spans.
 
-Every run of several consecutive sentences is hashed and the hashes meet in a
-global join.  All occurrences of a run but the first, by document id and
+Runs of consecutive sentences, each just long enough, are hashed and the hashes
+meet in a global join.  All occurrences of a run but the first, by document id and
 place, are repeats, and the sentences in them are removed.
 """
 
@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from stratocost.llm.tables import int64, keep, read_table
 from stratocost.llm.words import BACK, STEP, WORD, Words, blocks, mix, powers, split_words, utf8
 
-SENTENCES = 3  # in a span
-WORDS_LEAST = 20  # a span goes on until it has as many words
-WORDS_ENOUGH = 40  # a span of fewer, longer sentences may end here
+WORDS_LEAST = 20  # in a span, be it one sentence or several
 TASK_SPANS = 1 << 21  # spans that a task compares among themselves before it passes them on
 ENDS = np.isin(np.arange(256), [10, 13, 33, 46, 63])  # line breaks and . ! ?
 
@@ -33,15 +31,20 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]
 
 
 def spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, first sentence there, sentence after the last, and hash of every span."""
+    """Text, first sentence there, sentence after the last, and hash of every span.
+
+    From each sentence goes the shortest span forwards, and to each the
+    shortest from behind.  So spans cover all of any passage of whole sentences
+    that is long enough, its last short sentence too.
+    """
     words, begin = sentences(data, offsets)
     n = len(begin) - 1
-    start = np.arange(n)
-    doc = words.doc[begin[:-1]]
-    stop = np.maximum(start + SENTENCES, np.searchsorted(begin, begin[:-1] + WORDS_LEAST))
-    stop = np.minimum(stop, np.searchsorted(begin, begin[:-1] + WORDS_ENOUGH))
-    inside = stop <= n
-    start, stop, doc = start[inside], stop[inside], doc[inside]
+    stop = np.searchsorted(begin, begin[:-1] + WORDS_LEAST)
+    start = np.searchsorted(begin, begin[1:] - WORDS_LEAST, "right") - 1
+    start, stop = np.append(np.arange(n), start), np.append(stop, np.arange(1, n + 1))
+    inside = (start >= 0) & (stop <= n)
+    start, stop = np.divmod(np.unique(start[inside] * (n + 1) + stop[inside]), n + 1)
+    doc = words.doc[begin[start]]
     inside = doc == words.doc[begin[stop] - 1]
     start, stop, doc = start[inside], stop[inside], doc[inside]
     total = np.append(np.uint64(0), np.cumsum(words.hashes * powers(STEP, len(words.hashes))))

@@ -177,6 +177,23 @@ def test_sentence_spans(spark, docs):
     assert sentence_spans.remove_repeats(docs).count() == docs.count()
 
 
+def test_passages_that_begin_inside_a_sentence(spark):
+    rng = random.Random(8)
+    text = lambda: [f"w{rng.randrange(10**9)}" + "." * (k == n) for n in (rng.randrange(5, 29) for _ in range(12)) for k in range(1, n + 1)]
+    first = [text() for _ in range(60)]
+    later = [text()[:40] + a[i : i + 62] + text() for a in first for i in [rng.randrange(len(a) - 62)]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(first + later)]
+    out = {r.doc_id: r.text.split() for r in sentence_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(out[i] == t for i, t in enumerate(first))
+    runs = lambda t: {tuple(t[i : i + 50]) for i in range(len(t) - 49)}
+    for i, (a, b) in enumerate(zip(first, later)):
+        assert set(b) - set(a) <= set(out[60 + i])
+        # What 50-word repeats are left hold fewer than 20 words in whole sentences.
+        for run in runs(a) & runs(out[60 + i]):
+            ends = [k for k, w in enumerate(run) if w.endswith(".")]
+            assert not ends or ends[-1] - ends[0] < 20
+
+
 def test_page_text(spark):
     page = "<html><head><title>T</title></head><body><nav>Menu</nav>{}<div class='ad'>Buy</div><footer>F</footer>"
     pages = [
