@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from stratocost.session import fresh_path
 
+HOT_KEYS = 1 << 18  # most keys of a join that every task receives
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -72,3 +74,17 @@ def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, int)
     ends = np.append(first, len(keys))
     return keys[first], np.diff(ends) if counts is None else np.add.reduceat(counts, first) if len(first) else counts
+
+
+def look_up(rows: DataFrame, counts: DataFrame, key: list[str], total: int) -> DataFrame:
+    """Adds the other columns of ``counts`` to the rows whose ``key`` it holds, safe from hot keys.
+
+    Column n of ``counts`` bounds how many rows share a key, and ``total`` is
+    at least the sum of n.  Keys with 1 / ``HOT_KEYS`` of the total, so at most
+    ``HOT_KEYS`` of them, go to every task.  All others are too rare to
+    crowd the task in which a shuffle join brings them together.
+    """
+    hot = F.col("n") >= total / HOT_KEYS
+    often, seldom = F.broadcast(counts.where(hot)), counts.where(~hot)
+    rest = rows.join(often.select(*key), key, "left_anti").join(seldom, key)
+    return rows.join(often, key).unionByName(rest)
