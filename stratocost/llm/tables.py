@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stratocost.session import fresh_path
 
-HOT_KEYS = 1 << 18  # most keys of a join that every task receives
+HOT_KEYS = 1 << 15  # most keys of a join that every task receives
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
