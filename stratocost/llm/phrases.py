@@ -125,9 +125,9 @@ def slot(words: list, bits: int) -> object:
 def marks(phrases: DataFrame, length: int) -> np.ndarray:
     """The bits of all ``phrases``: at most ``MARKS`` / 64 numbers, however many phrases there are."""
     bit = phrases.select(slot([F.col(f"w{i + 1}") for i in range(length)], MARKS).alias("bit"))
-    sums = bit.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("bits")).toPandas()
+    sums = bit.groupBy(F.shiftright("bit", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("bits")).toArrow()
     table = np.zeros(MARKS // 64, np.int64)
-    table[sums["at"].to_numpy(np.int64)] = sums["bits"].to_numpy(np.int64)
+    table[sums["at"].to_numpy()] = sums["bits"].to_numpy()
     return table.view(np.uint8)
 
 
