@@ -30,7 +30,7 @@ CACHED_LENGTH = 100  # characters of the longest word that is remembered
 SPACE = "▁"  # stands for a space in pieces
 PLACES = 1 << 32  # the id pair (a, b) is the number a * PLACES + b
 GAP = re.compile(r"(?<=\S) ")
-INNER_SPACE = re.compile(rb"[^ ] ")
+SMALL = 64  # links of a group that are listed one by one
 _aligners: dict[tuple[str, str], "Aligner"] = {}
 
 
@@ -53,12 +53,6 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def link(a: list[int], b: list[int]) -> Counter:
-    """All pairs of an id of ``a`` and one of ``b``, however many tokens the group has."""
-    ours, theirs = Counter(a), Counter(b)
-    return Counter({i * PLACES + j: n * m for i, n in ours.items() for j, m in theirs.items()})
-
-
 class Aligner:
     """Aligns the tokens of a byte-level BPE file (tokenizers) and a BPE model with byte fallback (sentencepiece)."""
 
@@ -74,7 +68,7 @@ class Aligner:
         pieces = [(i, self.theirs.id_to_piece(i)) for i in range(self.theirs.get_piece_size())]
         self.bytes_b = {i: bytes([int(p[3:5], 16)]) if self.theirs.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in pieces}
         # A token that held a letter and then a space would reach over the edge of a word.
-        self.whole = any(INNER_SPACE.search(t) for t in [*self.bytes_a.values(), *self.bytes_b.values()])
+        self.whole = any(GAP.search(t.decode(errors="replace")) for t in [*self.bytes_a.values(), *self.bytes_b.values()])
         self.space = self.theirs.piece_to_id(SPACE)
         self.fresh: dict[str, Aligned | None] = {}
         self.older: dict[str, Aligned | None] = {}
@@ -115,13 +109,18 @@ class Aligner:
             return None
         if len(own) > len(text):  # characters and bytes differ
             a_ends, b_ends = np.cumsum([len(t) for t in a_bytes]).tolist(), np.cumsum([len(t) for t in b_bytes]).tolist()
-        groups, links, i, j = [], Counter(), 0, 0
+        groups, single, links, i, j = [], [], Counter(), 0, 0
         after_a, after_b = {end: k + 1 for k, end in enumerate(a_ends)}, {end: k + 1 for k, end in enumerate(b_ends)}
         for end in sorted(after_a.keys() & after_b.keys()):
             here_a, here_b = a[i : after_a[end]], b[j : after_b[end]]
             i, j = after_a[end], after_b[end]
             groups.append(f"{','.join(map(str, here_a))}|{','.join(map(str, here_b))}")
-            links.update(link(here_a, here_b))
+            if len(here_a) * len(here_b) <= SMALL:
+                single += [x * PLACES + y for x in here_a for y in here_b]
+            else:  # many tokens of a long word, but few different ones
+                often = Counter(here_b).items()
+                links.update({x * PLACES + y: n * m for x, n in Counter(here_a).items() for y, m in often})
+        links.update(single)
         pairs, times = np.fromiter(links.keys(), np.int64, len(links)), np.fromiter(links.values(), np.int64, len(links))
         return Aligned(len(a), len(b), len(groups), int(times.sum()), ";".join(groups), pairs.tobytes(), times.tobytes())
 
