@@ -36,8 +36,9 @@ def _instances(df: DataFrame, count: Column, out: str = "instance", chunk: int =
 
 
 def invalid_drive(d: Column) -> Column:
-    """IOPS or MBps set on a drive type that is not metered."""
-    return (d["iops"].isNotNull() | d["mbps"].isNotNull()) & ~F.coalesce(d["disk_type"].isin(METERED_TYPES), F.lit(False))
+    """IOPS or MBps set on a drive type that is not metered, whatever its letter case and padding."""
+    metered = F.lower(F.trim(d["disk_type"])).isin([t.lower() for t in METERED_TYPES])
+    return (d["iops"].isNotNull() | d["mbps"].isNotNull()) & ~F.coalesce(metered, F.lit(False))
 
 
 def rejected_specs(specs: DataFrame) -> DataFrame:

@@ -232,10 +232,10 @@ def price_disks(
 
 
 def _snapshot_parts(efficiency: float, snapshot_rate: float) -> tuple[Column, Column, Column]:
-    """(measured, snap_cost, snap_unit_cost) from measured GB or the modelled rate."""
+    """(measured, snap_cost, snap_unit_cost) from measured GB or the modelled rate of whole GiB."""
     snap_p = F.coalesce(F.col("snap_price"), F.lit(P.DEFAULT_SNAPSHOT_PRICE))
     measured = F.col("snapshot_gb").isNotNull()
-    unit = F.lit(efficiency) * F.col("floored_gib") * snap_p
+    unit = F.lit(efficiency) * F.col("floored_gib").cast("long") * snap_p
     snap = F.when(measured, F.col("snapshot_gb") * snap_p).otherwise(unit * snapshot_factor(snapshot_rate))
     return measured, snap, unit
 

@@ -184,7 +184,11 @@ def parse_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     stored = save_parsed_dataset(e, dataset_id="inventory")
     return stored.select(*PARSED_COLUMNS)
 
-
+# Columns of all price books together; those that a book lacks are null there.
+BOOK_COLUMNS = [
+    "book", "region", "product", "sku", "meter", "unit", "term", "retail_price", "month_rate", "price_status", "ingress",
+    "egress",
+]
 
 
 def build_price_books_job(spark: SparkSession, root: str) -> DataFrame:
@@ -193,24 +197,12 @@ def build_price_books_job(spark: SparkSession, root: str) -> DataFrame:
 
     e = Estate(spark, root)
     books = e.books
-    disk = books.book.select(
-        F.lit("disk").alias("book"), "region", "product", "sku", "meter", F.lit(None).cast("string").alias("term"),
-        F.col("retail_price").alias("month_rate"), F.lit(None).cast("double").alias("ingress"),
-        F.lit(None).cast("double").alias("egress"),
-    )
-    infra = books.infra.select(
-        F.lit("infra").alias("book"), "region", F.lit(None).cast("string").alias("product"), "sku",
-        F.lit(None).cast("string").alias("meter"), "term", "month_rate",
-        F.lit(None).cast("double").alias("ingress"), F.lit(None).cast("double").alias("egress"),
-    )
-    peering = P.peering_rates(books.items, e.clean).select(
-        F.lit("peering").alias("book"), "region", F.lit(None).cast("string").alias("product"),
-        F.lit(None).cast("string").alias("sku"), F.lit(None).cast("string").alias("meter"),
-        F.lit(None).cast("string").alias("term"), F.lit(None).cast("double").alias("month_rate"),
-        "ingress", "egress",
-    )
+    peering = P.peering_rates(books.items, e.clean)
     save_price_books(
         spark, "current", {"disk": books.book, "infra": books.infra, "peering": peering},
         P.latest_fetch(e.tables.price_pages),
     )
-    return disk.unionByName(infra).unionByName(peering)
+    tagged = [("disk", books.book), ("infra", books.infra.drop("vm_size")), ("peering", peering.drop("per_gb", "source"))]
+    disk, infra, rates = (book.withColumn("book", F.lit(name)) for name, book in tagged)
+    every = disk.unionByName(infra, allowMissingColumns=True).unionByName(rates, allowMissingColumns=True)
+    return every.select(*BOOK_COLUMNS)

@@ -31,7 +31,7 @@ from stratocost.operators.vmclass import attach_vm_class, vm_classes
 from stratocost.session import cut_lineage
 
 # Version of the parse rules; part of the key of stored parsed inventories.
-PARSE_VERSION = "parse-1"
+PARSE_VERSION = "parse-2"
 
 # Columns of the stored priced inventory, in order.
 PARSED_COLUMNS = [

@@ -156,6 +156,8 @@ metered AS (
 snap AS (
     SELECT arm_region_name AS region, arg_min_null(retail_price, page_no * 100000 + item_pos) AS snap_price
     FROM flat WHERE product_name = 'Standard HDD Managed Disks' AND sku_name = 'Snapshots LRS'
+      AND retail_price <> 0 AND unit_price <> 0 AND coalesce(price_type, '') <> 'Reservation'
+      AND NOT regexp_matches(lower(coalesce(meter_name, '')), 'reservation|transactions|confidential|burst|mount|operations')
     GROUP BY arm_region_name
 )"""
 
@@ -213,7 +215,7 @@ priced AS (
         END AS perf_cost,
         CASE WHEN reject_reason IS NULL THEN
             CASE WHEN snapshot_gb IS NOT NULL THEN snapshot_gb * snap_p
-                 ELSE 0.66 * floored_gib * snap_p * 1.05 END
+                 ELSE 0.66 * trunc(floored_gib) * snap_p * 1.05 END
         END AS snap_cost,
         CASE WHEN reject_reason IS NULL THEN
             CASE WHEN family IN ('premium', 'standard_ssd', 'hdd') THEN
@@ -446,16 +448,18 @@ INFRA_PRICE_BOOK_SQL = "WITH " + PRICES_CTE + """,
 rated AS (
     SELECT f.arm_region_name AS region, c.sku, c.vm_size,
            CASE WHEN f.price_type = 'Consumption' THEN 'onDemand' ELSE f.reservation_term END AS term,
+           f.page_no * 100000 + f.item_pos AS place,
            CASE WHEN f.price_type = 'Consumption' THEN f.retail_price * 730.0
                 WHEN contains(f.reservation_term, '1') THEN f.retail_price / 12.0
                 WHEN contains(f.reservation_term, '3') THEN f.retail_price / 36.0 END AS rate
     FROM flat f JOIN array_catalog c ON f.arm_sku_name = c.vm_size
-    WHERE f.service_name = 'Virtual Machines' AND NOT coalesce(contains(f.product_name, 'Windows'), false)
+    WHERE f.service_name = 'Virtual Machines' AND f.retail_price IS NOT NULL
+      AND NOT coalesce(contains(f.product_name, 'Windows'), false)
       AND NOT coalesce(contains(f.meter_name, 'Spot') OR contains(f.meter_name, 'Low'), false)
       AND f.price_type IN ('Consumption', 'Reservation')
 )
 SELECT region, sku, vm_size, term,
-       CASE WHEN count(DISTINCT rate) = 1 THEN min(rate) ELSE 0.0 END AS month_rate,
+       arg_min(rate, place) AS month_rate,
        CASE WHEN count(DISTINCT rate) = 1 THEN 'ok' ELSE 'ambiguous' END AS price_status
 FROM rated WHERE term IS NOT NULL
 GROUP BY region, sku, vm_size, term"""
@@ -505,9 +509,9 @@ SELECT export_file, line_no, eff_iops, eff_mbps, cap_cost, perf_cost FROM priced
 
 PRICE_SNAPSHOTS_SQL = PRICED + """
 SELECT export_file, line_no, snapshot_gb IS NOT NULL AS measured,
-       CASE WHEN snapshot_gb IS NOT NULL THEN snapshot_gb * snap_p ELSE 0.66 * floored_gib * snap_p * 1.05 END
+       CASE WHEN snapshot_gb IS NOT NULL THEN snapshot_gb * snap_p ELSE 0.66 * trunc(floored_gib) * snap_p * 1.05 END
            AS snap_cost,
-       CASE WHEN snapshot_gb IS NULL THEN 0.66 * floored_gib * snap_p END AS snap_unit_cost
+       CASE WHEN snapshot_gb IS NULL THEN 0.66 * trunc(floored_gib) * snap_p END AS snap_unit_cost
 FROM costed WHERE family IS NOT NULL"""
 
 PRICE_DISKS_SQL = PRICED + """
@@ -517,9 +521,9 @@ FROM priced"""
 
 RESCALE_SNAPSHOTS_SQL = PRICED + """
 SELECT export_file, line_no, snap_cost,
-       CASE WHEN snapshot_gb IS NOT NULL THEN snap_cost ELSE 0.66 * floored_gib * snap_p * 1.15 END AS new_snap_cost,
+       CASE WHEN snapshot_gb IS NOT NULL THEN snap_cost ELSE 0.66 * trunc(floored_gib) * snap_p * 1.15 END AS new_snap_cost,
        cap_cost + perf_cost
-           + CASE WHEN snapshot_gb IS NOT NULL THEN snap_cost ELSE 0.66 * floored_gib * snap_p * 1.15 END
+           + CASE WHEN snapshot_gb IS NOT NULL THEN snap_cost ELSE 0.66 * trunc(floored_gib) * snap_p * 1.15 END
            AS new_total_cost
 FROM priced WHERE reject_reason IS NULL"""
 
@@ -639,7 +643,8 @@ ARRAY_FIXED_COST_SQL = "WITH " + PRICES_CTE + """,
 rated AS (
     SELECT f.arm_region_name AS region, c.sku, c.vm_size, f.retail_price / 36.0 AS rate
     FROM flat f JOIN array_catalog c ON f.arm_sku_name = c.vm_size
-    WHERE f.service_name = 'Virtual Machines' AND NOT coalesce(contains(f.product_name, 'Windows'), false)
+    WHERE f.service_name = 'Virtual Machines' AND f.retail_price IS NOT NULL
+      AND NOT coalesce(contains(f.product_name, 'Windows'), false)
       AND NOT coalesce(contains(f.meter_name, 'Spot') OR contains(f.meter_name, 'Low'), false)
       AND f.price_type = 'Reservation' AND f.reservation_term = '3 Years'
 ),
@@ -1053,7 +1058,7 @@ WITH ok AS (
     SELECT * FROM fleet_specs
     WHERE instances >= 1
       AND len(list_filter(drives, lambda d: (d.iops IS NOT NULL OR d.mbps IS NOT NULL)
-                                  AND NOT coalesce(d.disk_type IN ('PremiumV2_LRS', 'UltraSSD_LRS'), false))) = 0
+                                  AND NOT coalesce(lower(trim(d.disk_type)) IN ('premiumv2_lrs', 'ultrassd_lrs'), false))) = 0
 )
 SELECT s.spec_id, s.accounts[a.i] AS account, s.zones[z.i] AS zone, s.networks[n.i] AS network,
        CAST(k.inst AS INTEGER) AS instance, CAST(d.i AS INTEGER) AS drive_no,

@@ -62,21 +62,23 @@ def _excluded(c: str):
     return cond
 
 
-def disk_price_book(items: DataFrame) -> DataFrame:
-    """Priced items of the five disk products, without reservations and excluded meters.
+def disk_items(items: DataFrame) -> DataFrame:
+    """Priced items of the five disk products, without reservations and excluded meters."""
+    return items.where(
+        F.col("product_name").isin(DISK_PRODUCTS)
+        & (F.coalesce(F.col("sku_name"), F.lit("")) != "")
+        & F.col("retail_price").isNotNull() & (F.col("retail_price") != 0)
+        & F.col("unit_price").isNotNull() & (F.col("unit_price") != 0)
+        & ~F.coalesce(F.col("price_type") == "Reservation", F.lit(False))
+        & ~_excluded("sku_name")
+        & ~_excluded("meter_name")
+    )
 
-    Exact repeats collapse; one key with two prices keeps two rows.
-    """
+
+def disk_price_book(items: DataFrame) -> DataFrame:
+    """The listed prices of ``disk_items``.  Exact repeats collapse; one key with two prices keeps two rows."""
     return (
-        items.where(
-            F.col("product_name").isin(DISK_PRODUCTS)
-            & (F.coalesce(F.col("sku_name"), F.lit("")) != "")
-            & F.col("retail_price").isNotNull() & (F.col("retail_price") != 0)
-            & F.col("unit_price").isNotNull() & (F.col("unit_price") != 0)
-            & ~F.coalesce(F.col("price_type") == "Reservation", F.lit(False))
-            & ~_excluded("sku_name")
-            & ~_excluded("meter_name")
-        )
+        disk_items(items)
         .select(
             F.col("arm_region_name").alias("region"),
             F.col("product_name").alias("product"),
@@ -115,7 +117,7 @@ def resolve_prices(book: DataFrame) -> DataFrame:
 def snapshot_prices(items: DataFrame) -> DataFrame:
     """Per region, the first snapshot item's price (page, then item order)."""
     return (
-        items.where((F.col("product_name") == SNAPSHOT_PRODUCT) & (F.col("sku_name") == SNAPSHOT_SKU))
+        disk_items(items).where((F.col("product_name") == SNAPSHOT_PRODUCT) & (F.col("sku_name") == SNAPSHOT_SKU))
         .groupBy(F.col("arm_region_name").alias("region"))
         .agg(F.min_by("retail_price", F.struct("page_no", "item_pos")).alias("snap_price"))
     )
@@ -125,8 +127,9 @@ def infra_price_book(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """Monthly controller VM rates per region, array SKU and term.
 
     Hourly prices are x 730 (term ``onDemand``); reservations are spread over
-    12 or 36 months.  A key without exactly one distinct rate (conflicting
-    rates, or only a missing price) gets 0 and ``ambiguous``.
+    12 or 36 months.  Items without a price are left out, so a SKU without a
+    priced controller in a region has no row there.  A key with several
+    distinct rates is ``ambiguous`` and takes the first one listed.
     """
     vms = catalog.select("sku", "vm_size")
     term_months = (
@@ -135,7 +138,7 @@ def infra_price_book(items: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     rated = (
         items.where(
-            (F.col("service_name") == "Virtual Machines")
+            (F.col("service_name") == "Virtual Machines") & F.col("retail_price").isNotNull()
             & ~F.coalesce(F.col("product_name").contains("Windows"), F.lit(False))
             & ~F.coalesce(F.col("meter_name").contains("Spot") | F.col("meter_name").contains("Low"), F.lit(False))
         )
@@ -150,15 +153,15 @@ def infra_price_book(items: DataFrame, catalog: DataFrame) -> DataFrame:
             F.when(F.col("price_type") == "Consumption", F.col("retail_price") * HOURS_PER_MONTH)
             .when(F.col("price_type") == "Reservation", F.col("retail_price") / term_months)
             .alias("rate"),
+            F.struct("page_no", "item_pos").alias("_place"),
         )
-        .where(F.col("term").isNotNull())
+        .where(F.col("term").isNotNull() & F.col("rate").isNotNull())
     )
     return (
         rated.groupBy("region", "sku", "vm_size", "term")
-        .agg(F.count_distinct("rate").alias("_n"), F.min("rate").alias("_r"))
+        .agg(F.count_distinct("rate").alias("_n"), F.min_by("rate", "_place").alias("month_rate"))
         .select(
-            "region", "sku", "vm_size", "term",
-            F.when(F.col("_n") == 1, F.col("_r")).otherwise(F.lit(0.0)).alias("month_rate"),
+            "region", "sku", "vm_size", "term", "month_rate",
             F.when(F.col("_n") == 1, F.lit("ok")).otherwise(F.lit("ambiguous")).alias("price_status"),
         )
     )

@@ -6,6 +6,7 @@ import pytest
 
 from stratocost.operators.cleaning import classify_disks, clean_inventory, floor_disk_size
 from stratocost.operators.pricing import PriceBooks, price_disks, rescale_snapshots
+from stratocost.sources.prices import infra_price_book
 from tests.builders import _item, disk, pages_frame, raw_frame, region_items
 
 
@@ -28,7 +29,7 @@ def test_worked_examples(spark):
     snap = 0.66 * 1.05 * 0.05
     assert p[2]["total_cost"] == pytest.approx(32.0 + 200 * snap)
     assert (p[2]["eff_iops"], p[2]["eff_mbps"], p[2]["paid_gib"]) == (1100.0, 125.0, 256.0)
-    assert p[3]["total_cost"] == pytest.approx(0.5 + 4.9 * snap)
+    assert p[3]["total_cost"] == pytest.approx(0.5 + 4 * snap)
     assert p[4]["total_cost"] == pytest.approx(2.6088)
     assert (p[4]["eff_iops"], p[4]["eff_mbps"]) == (500.0, 60.0)
     assert p[5]["total_cost"] == pytest.approx(143.16755)
@@ -78,3 +79,14 @@ def test_measured_snapshots_and_restating(spark):
     assert out[3]["new_snap_cost"] == pytest.approx(0.66 * 200 * 0.05 * 1.15)
     back = {r["line_no"]: r for r in rescale_snapshots(priced, 0.1).collect()}
     assert back[3]["new_snap_cost"] == pytest.approx(back[3]["snap_cost"])
+
+
+def test_controller_rates_leave_out_missing_prices(spark):
+    item = "arm_region_name string, service_name string, product_name string, meter_name string, arm_sku_name string, price_type string, reservation_term string, retail_price double, page_no long, item_pos int"
+    vm = lambda region, price, place, kind="Consumption", term=None, meter="D8": (region, "Virtual Machines", "Dsv5", meter, "vm8", kind, term, price, 1, place)
+    items = spark.createDataFrame(
+        [vm("a", 2.0, 3), vm("a", 1.0, 4), vm("a", 36.0, 5, "Reservation", "3 Years"), vm("a", None, 6, "Reservation", "3 Years"),
+         vm("b", None, 7), vm("b", 0.0, 8, "Reservation", "1 Year"), vm("b", 9.0, 9, meter="D8 Spot")], item)
+    catalog = spark.createDataFrame([("m1", "vm8")], "sku string, vm_size string")
+    rates = {(r.region, r.term): (r.month_rate, r.price_status) for r in infra_price_book(items, catalog).collect()}
+    assert rates == {("a", "onDemand"): (1460.0, "ambiguous"), ("a", "3 Years"): (1.0, "ok"), ("b", "1 Year"): (0.0, "ok")}
