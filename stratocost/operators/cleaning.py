@@ -38,6 +38,7 @@ UNMAPPED_DEFAULTS = {
     "vnet": "all",
     "iops": "0",
     "mbps": "0",
+    "disk_status": "Attached",
 }
 
 CLEAN_COLUMNS = [

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stratocost.operators.cleaning import classify_disks, clean_inventory, floor_disk_size
 from stratocost.operators.pricing import PriceBooks
 from stratocost.plans.parse import PARSE_VERSION, parse_inventory, usable
-from stratocost.session import input_fingerprint, spread, stored, stored_path
+from stratocost.session import cut_lineage, input_fingerprint, spread, stored, stored_path
+from stratocost.sources.exports import read_exports
 from stratocost.tables import Tables
 
 # Price books per (application, input fingerprint); each holds a few small local tables.
@@ -26,17 +27,25 @@ PARSE_INPUTS = ["disk_inventory", "price_pages", "zone_map", "replication_rules"
 
 
 class Estate:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables of the folder ``root``; with ``exports``, the disks come from the export files in that folder."""
+
+    def __init__(self, spark: SparkSession, root: str, exports: str | None = None):
         self.spark = spark
         self.root = root
+        self.exports = exports
         self.tables = Tables(spark, root)
 
     @cached_property
     def raw(self) -> DataFrame:
-        return spread(self.tables.disk_inventory)
+        if self.exports is None:
+            return spread(self.tables.disk_inventory)
+        return cut_lineage(read_exports(self.spark, self.exports)[0], "export-rows")
 
     def fingerprint(self, names: list[str]) -> str:
-        return input_fingerprint(self.spark, [self.tables.path(n) for n in names], PARSE_VERSION)
+        paths = {n: self.tables.path(n) for n in names}
+        if self.exports is not None and "disk_inventory" in paths:
+            paths["disk_inventory"] = self.exports
+        return input_fingerprint(self.spark, list(paths.values()), PARSE_VERSION)
 
     @cached_property
     def clean(self) -> DataFrame:

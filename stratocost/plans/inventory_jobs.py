@@ -14,6 +14,7 @@ from stratocost.operators import placement as PL
 from stratocost.operators import pricing as PR
 from stratocost.operators import vmclass as V
 from stratocost.plans.estate import Estate
+from stratocost.session import cut_lineage
 from stratocost.sources import prices as P
 
 # Default search of the drill-down view: literal terms, not patterns.
@@ -172,11 +173,24 @@ def attach_vm_class_job(spark: SparkSession, root: str) -> DataFrame:
     return V.attach_vm_class(per_vm, classes).select("vm_name", "vm_tier", "min_rank", "disks")
 
 
-def parse_inventory_job(spark: SparkSession, root: str) -> DataFrame:
+def read_export_files_job(spark: SparkSession, exports: str) -> DataFrame:
+    """All records of a folder of export files under one set of names; refused ones are stored with their reason."""
+    from stratocost.sources.exports import read_exports
+
+    rows, rejected = read_exports(spark, exports)
+    cut_lineage(rejected, "rejected-exports")
+    return rows.drop("line_no", "captured_at").withColumnsRenamed({"subscription": "account", "vnet": "network"}).select(
+        "export_file", "disk_id", "vm_name", "account", "region", "zone", "network", "disk_type", "disk_size", "iops", "mbps",
+        "disk_status", "os_type", "root_flag", "disk_usage", "snapshot_gb", "snapshot_count", "description", "min_sku",
+    )
+
+
+def parse_inventory_job(spark: SparkSession, root: str, exports: str | None = None) -> DataFrame:
+    """Parses and stores the disks of an estate, from its inventory table or from a folder of export files."""
     from stratocost.plans.parse import PARSED_COLUMNS
     from stratocost.sources.datasets import save_parsed_dataset
 
-    e = Estate(spark, root)
+    e = Estate(spark, root, exports)
     checks = C.validate_inventory(e.raw)
     failed = checks.where("failed").select("check").collect()
     if failed:

@@ -1,51 +1,63 @@
 """Disk inventory export files (CSV) and their column mapping.
 
-Exports from different tools name and order their columns differently.  A
-single Spark CSV read binds every file by position, so files are grouped by
-their header line first and each layout is read and mapped on its own; the
-layouts are then stacked by canonical name.  File names match ``.csv`` in
-any letter case.
-
-Only the header lines are read on the driver (a few bytes per file, through
-``pyarrow.fs``, which reaches local, HDFS and object-store paths); the rows
-themselves are read by Spark.
+Exports from different tools name and order their columns differently, and
+their cells may hold line breaks.  So each file is read whole by one task,
+which finds the file's own header layout and brings its records to the
+canonical fields.  Nothing about the files reaches the driver.  File names
+match ``.csv`` in any letter case.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from stratocost.functions.windows import row_number
 from stratocost.operators.cleaning import RAW_FIELDS, UNMAPPED_DEFAULTS
 
-# Accepted header names per canonical field (trimmed, lower-cased, exact match).
+# Header names by which exports are known to call each field.  A field's own name counts too.
 HEADER_ALIASES: dict[str, list[str]] = {
-    "disk_id": ["disk_id", "diskid", "id", "resource_id"],
-    "captured_at": ["captured_at"],
-    "vm_name": ["vm_name", "vmname", "vm", "count_compute", "managed_by"],
-    "subscription": ["subscription", "subscription_id", "subscription_or_account_id", "account"],
-    "region": ["region", "location"],
-    "zone": ["zone", "zones", "availability_zone"],
-    "vnet": ["vnet", "vnet_or_vpc", "network"],
-    "disk_type": ["disk_type", "disktype", "sku", "sku_name"],
-    "disk_size": ["disk_size", "capacity", "disk_size_gb", "size_gb", "disksizegb"],
-    "iops": ["iops", "disk_iops", "diskiopsreadwrite"],
-    "mbps": ["mbps", "disk_mbps", "diskmbpsreadwrite"],
-    "disk_status": ["disk_status", "status", "diskstate"],
-    "os_type": ["os_type", "ostype", "host_type"],
-    "root_flag": ["root_flag", "root", "is_os_disk"],
-    "disk_usage": ["disk_usage"],
-    "snapshot_gb": ["snapshot_gb", "snapshot_provisioned_gb"],
-    "snapshot_count": ["snapshot_count"],
-    "description": ["description"],
-    "min_sku": ["min_sku", "min_ec_model"],
+    "disk_id": [],
+    "captured_at": [],
+    "vm_name": [
+        "vm count", "vmcount", "count", "compute count", "number of vms", "num vms", "vms", "vm_name", "vm name", "vmname",
+        "hostname", "host name", "machine name", "server name", "compute name",
+    ],
+    "subscription": [
+        "subscription", "subscription id", "subscriptionid", "account", "account id", "accountid", "account name",
+        "accountname",
+    ],
+    "region": ["region", "location", "azureregion", "azure region", "datacenter", "az region"],
+    "zone": ["zone", "availability zone", "availabilityzone", "az", "azurezone", "azure zone"],
+    "vnet": ["vnet", "vnet name", "vnetname", "vpc", "network", "virtual network"],
+    "disk_type": ["disk type", "disktype", "sku", "storage type", "tier", "disk sku", "type"],
+    "disk_size": [
+        "disk size", "disksize", "allocated (gb)", "allocated gb", "allocated", "size", "size (gb)", "capacity",
+        "provisioned (gb)", "provisioned size", "disk size (gib)", "gib", "gb",
+    ],
+    "iops": ["iops", "disk iops", "diskiops", "provisioned iops", "provisioned_iops", "disk iops (read+write)"],
+    "mbps": [
+        "mbps", "throughput", "bandwidth", "disk bw", "diskbw", "provisioned_bw", "provisioned bw", "throughput (mbps)", "bw",
+    ],
+    "disk_status": ["disk status", "disk state", "diskstate", "state", "status"],
+    "os_type": ["os type", "ostype", "os", "operating system", "host type", "hosttype"],
+    "root_flag": ["root", "os disk", "osdisk", "is os disk", "boot", "root flag"],
+    "disk_usage": ["used (gb)", "used gb", "used", "disk usage", "consumed (gb)", "used capacity", "used (gib)"],
+    "snapshot_gb": [
+        "snapshotprovisionedcapacitygb", "snapshot provisioned capacity gb", "snapshot provisioned (gb)",
+        "snapshot provisioned gb", "snapshot provisioned",
+    ],
+    "snapshot_count": ["snapshotcount", "snapshot count", "total snapshots", "snapshots"],
+    "description": [],
+    "min_sku": [],
 }
+REQUIRED = ["disk_type", "disk_size"]  # a file without these fields is refused whole
 
 # Header written by ``write_exports``, in order.
 EXPORT_HEADER = [
@@ -54,41 +66,19 @@ EXPORT_HEADER = [
 ]
 
 CSV_GLOB = "*.[cC][sS][vV]"
-
-
-def list_export_files(spark: SparkSession, root: str) -> list[str]:
-    """Paths of every export file below ``root`` (``.csv`` in any case)."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", CSV_GLOB)
-        .load(root)
-        .select("path")
-    )
-    return sorted(r["path"] for r in listing.collect())
-
-
-def read_header(path: str) -> list[str]:
-    """First line of a file, parsed as CSV."""
-    import pyarrow.fs as pafs
-
-    fs, p = pafs.FileSystem.from_uri(path)
-    with fs.open_input_stream(p) as f:
-        head = f.read(1 << 16).decode("utf-8", errors="replace")
-    first = head.splitlines()[0] if head else ""
-    return next(csv.reader(io.StringIO(first)), [])
+BATCH_RECORDS = 10_000  # records that a task hands on at a time
+FIELDS = ["disk_id", "captured_at", *RAW_FIELDS]
 
 
 def map_header(header: Sequence[str], aliases: Mapping[str, Sequence[str]] = HEADER_ALIASES,
                overrides: Mapping[str, int] | None = None) -> dict[str, int]:
-    """Field -> column position: the first column whose trimmed, lower-cased name is an alias."""
-    names = [h.strip(" \t").lower() for h in header]
+    """Field -> column position: the first column whose trimmed, lower-cased name is the field's or an alias."""
+    names = [h.strip().lower() for h in header]
     out: dict[str, int] = {}
     for field, accepted in aliases.items():
-        for i, n in enumerate(names):
-            if n in accepted:
-                out[field] = i
-                break
+        place = next((i for i, name in enumerate(names) if name == field or name in accepted), None)
+        if place is not None:
+            out[field] = place
     for field, pos in (overrides or {}).items():
         if 0 <= pos < len(header):
             out[field] = pos
@@ -97,16 +87,25 @@ def map_header(header: Sequence[str], aliases: Mapping[str, Sequence[str]] = HEA
     return out
 
 
-def _mapped(df: DataFrame, header: Sequence[str], mapping: Mapping[str, int]) -> DataFrame:
-    cols: list[Column] = []
-    for field in ["disk_id", "captured_at", *RAW_FIELDS]:
-        if field in mapping:
-            cols.append(F.col(f"_c{mapping[field]}").alias(field))
-        elif field in UNMAPPED_DEFAULTS:
-            cols.append(F.lit(UNMAPPED_DEFAULTS[field]).alias(field))
-        else:
-            cols.append(F.lit(None).cast("string").alias(field))
-    return df.select("export_file", "_pos", "_overflow", *cols)
+def records(content: bytes, aliases: Mapping[str, Sequence[str]]) -> Iterator[tuple[int, list, str | None]]:
+    """(line_no, values of ``FIELDS``, reason for refusal) of every record of one file.
+
+    The header is line 1, and a record that spans lines counts as one.
+    """
+    csv.field_size_limit(sys.maxsize)
+    reader = csv.reader(io.StringIO(content.decode("utf-8-sig", errors="replace"), newline=""))
+    header = next(reader, [])
+    mapping = map_header(header, aliases)
+    missing = [field for field in REQUIRED if field not in mapping]
+    if missing:
+        yield 1, [None] * len(FIELDS), "no column for " + " and ".join(missing)
+        return
+    places = [mapping.get(field, len(header) + i) for i, field in enumerate(FIELDS)]
+    defaults = [UNMAPPED_DEFAULTS.get(field) for field in FIELDS]
+    for line_no, cells in enumerate(filter(None, reader), 2):
+        reason = "more cells than the header" if len(cells) > len(header) else None
+        cells = cells[: len(header)] + [None] * (len(header) - len(cells)) + defaults
+        yield line_no, [cells[place] or None for place in places], reason
 
 
 def read_exports(
@@ -114,52 +113,45 @@ def read_exports(
     root: str,
     aliases: Mapping[str, Sequence[str]] = HEADER_ALIASES,
 ) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejected): every export row under ``root`` in canonical raw fields.
-
-    Rows keep every cell as text, with export_file and line_no (the header
-    is line 1).  Rows with more cells than their header go to ``rejected``
-    with a reason; short rows are padded with nulls.
+    """(rows, rejected): every export record below ``root`` in canonical raw fields.
+
+    Cells stay as written; an empty cell is null.  ``export_file`` is the path
+    below ``root``.  Fields that a file lacks take their defaults, short
+    records are padded with nulls.  ``rejected`` holds records with more cells
+    than their header, and one row for each file without a disk type or size
+    column, with the reason.  Both read the files when they are used; store them
+    if they are needed more than once.  A file must fit into a task's memory.
     """
-    files = list_export_files(spark, root)
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for f in files:
-        layouts.setdefault(tuple(read_header(f)), []).append(f)
-    parts = []
-    for header, paths in layouts.items():
-        schema = T.StructType(
-            [T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))]
-            + [T.StructField("_overflow", T.StringType())]
-        )
-        df = (
-            spark.read.schema(schema)
-            .option("header", "true")
-            .option("mode", "PERMISSIVE")
-            .option("enforceSchema", "true")
-            .csv(paths)
-            .withColumn("export_file", F.input_file_name())
-            .withColumn("_pos", F.monotonically_increasing_id())
-        )
-        parts.append(_mapped(df, header, map_header(header, aliases)))
-    if not parts:
-        empty = spark.createDataFrame([], _raw_schema())
-        return empty, empty.withColumn("reason", F.lit(None).cast("string"))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    numbered = row_number(stacked, [F.col("_pos")], partition_by=["export_file"], out="_n")
-    numbered = numbered.withColumn("line_no", (F.col("_n") + 1).cast("long")).drop("_n", "_pos")
-    ok = numbered.where(F.col("_overflow").isNull()).drop("_overflow")
-    bad = numbered.where(F.col("_overflow").isNotNull()).drop("_overflow").withColumn(
-        "reason", F.lit("more cells than the header")
+    base = urlsplit(root).path.rstrip("/") + "/"
+
+    def parse(batches):
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                name, pending = path.as_py(), []
+                name = name.partition(base)[2] or name
+                for record in records(content.as_py(), aliases):
+                    pending.append(record)
+                    if len(pending) == BATCH_RECORDS:
+                        yield as_batch(name, pending)
+                        pending = []
+                if pending:
+                    yield as_batch(name, pending)
+
+    def as_batch(name: str, found: list) -> pa.RecordBatch:
+        lines, values, reasons = zip(*found)
+        texts = [pa.array(column, pa.string()) for column in [[name] * len(found), *zip(*values), reasons]]
+        return pa.record_batch([texts[0], pa.array(lines, pa.int64()), *texts[1:]], names=["export_file", "line_no", *FIELDS, "reason"])
+
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", CSV_GLOB)
+        .load(root)
+        .select("path", "content")
     )
-    cols = ["export_file", "line_no", "disk_id", "captured_at", *RAW_FIELDS]
-    return ok.select(*cols), bad.select(*cols, "reason")
-
-
-def _raw_schema() -> T.StructType:
-    fields = [T.StructField("export_file", T.StringType()), T.StructField("line_no", T.LongType())]
-    fields += [T.StructField(c, T.StringType()) for c in ["disk_id", "captured_at", *RAW_FIELDS]]
-    return T.StructType(fields)
+    schema = "export_file string, line_no long, " + ", ".join(f"{field} string" for field in [*FIELDS, "reason"])
+    found = files.mapInArrow(parse, schema)
+    return found.where("reason IS NULL").drop("reason"), found.where("reason IS NOT NULL")
 
 
 def write_exports(rows: DataFrame, path: str, files: int | None = None) -> None:
@@ -188,4 +180,4 @@ def write_exports(rows: DataFrame, path: str, files: int | None = None) -> None:
     out = rows.select(*cols)
     if files:
         out = out.repartition(files)
-    out.write.mode("errorifexists").option("header", "true").csv(path)
+    out.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)
