@@ -214,7 +214,7 @@ def build_price_books_job(spark: SparkSession, root: str) -> DataFrame:
     peering = P.peering_rates(books.items, e.clean)
     save_price_books(
         spark, "current", {"disk": books.book, "infra": books.infra, "peering": peering},
-        P.latest_fetch(e.tables.price_pages),
+        P.latest_fetch(e.tables.price_pages), root,
     )
     tagged = [("disk", books.book), ("infra", books.infra.drop("vm_size")), ("peering", peering.drop("per_gb", "source"))]
     disk, infra, rates = (book.withColumn("book", F.lit(name)) for name, book in tagged)

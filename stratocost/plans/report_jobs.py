@@ -72,7 +72,7 @@ def save_and_reload_dataset_job(spark: SparkSession, root: str) -> DataFrame:
     """Stores the parsed inventory with its lineage and reads it back."""
     e = Estate(spark, root)
     save_parsed_dataset(e, dataset_id="inventory")
-    return load_dataset(spark, "inventory").select("export_file", "line_no", "group_id", "total_cost")
+    return load_dataset(spark, "inventory", root).select("export_file", "line_no", "group_id", "total_cost")
 
 
 def list_runs_job(spark: SparkSession, root: str) -> DataFrame:

@@ -71,8 +71,7 @@ class ServiceRun:
         run_id = F.concat(F.lit("service-"), F.col("scenario_id").cast("string"))
         summaries = self.all_summaries().withColumn("run_id", run_id)
         scen = self.estate.scenarios.where(F.col("scenario_id").isin(sids)).withColumn("run_id", run_id)
-        stored = save_runs(self.spark, "service", [f"service-{s}" for s in sids], {"summary": summaries}, scen,
-                           "inventory")
+        stored = save_runs(self.spark, "service", {"summary": summaries}, scen, self.estate.root)
         return stored["summary"].drop("run_id")
 
 

@@ -1,71 +1,121 @@
-"""Stored datasets, runs and plans in the shared work folder.
+"""Stored results in the shared work folder: datasets, price books, runs and plans.
 
-Layout below ``<spark.checkpoint.dir>/stratocost``:
-
-* ``datasets/``  priced inventories, Parquet partitioned by ``dataset_id``;
-  ``datasets_meta/`` holds one lineage row per dataset (price fetch time,
-  parameters as JSON, row counts) and ``price_books/`` the books used.
-* ``runs/<model>/<table>/`` run outputs partitioned by ``run_id``; ``runs_meta/``
-  one row per run with scenario, model and parameters.
-* ``plans/`` migration plans partitioned by ``plan_id``, with their terms.
-
-Every write uses dynamic partition overwrite, so re-running a dataset, run
-or plan replaces exactly its own partition and leaves the others alone.
+Every save writes its tables to new folders and then appends one record for each
+result.  A result exists once it is recorded, so what an interrupted write leaves
+behind is never read.  Results are told apart by estate, kind and id.  Saving one
+again makes the new version current; earlier versions stay readable, also
+for jobs that are still reading them.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratocost.session import fresh_path, work_path
 
-# Earlier column names of stored tables and their current names.
-LEGACY_COLUMN_NAMES = {
-    "disk_size_gib": "size_gib",
-    "azure_total_cost": "total_cost",
-    "azure_cap_cost": "cap_cost",
-    "azure_perf_cost": "perf_cost",
-    "azure_snap_cost": "snap_cost",
-    "vm_class": "vm_tier",
+# Names under which stored tables held a column before, and its current name.
+EARLIER_NAMES = {
+    "min_pscd_model": "min_sku",
+    "min_ec_model": "min_sku",
+    "pscd_tot_cost": "target_cost",
+    "ec_tot_cost": "target_cost",
+    "vm_perf_tier": "vm_tier",
+    "subscription_or_account_id": "account",
+    "vnet_or_vpc": "network",
+    "count_compute": "vm_name",
+    "disk_size": "size_gib",
+    "disk_status": "status",
+    "snapshot_provisioned_gb": "snapshot_gb",
 }
-# Older name fragments replaced inside any column name.
-LEGACY_FRAGMENTS = {"pscd": "ec"}
+
+RECORD = (
+    "estate string, kind string, id string, version string, created_at timestamp, scenario_id long, name string, "
+    "model string, parameters string, lineage string, tables map<string,struct<path:string,schema:string>>"
+)
 
 
 def upgrade_names(df: DataFrame) -> DataFrame:
-    """Renames columns stored under earlier names to the current ones."""
-    renames = {}
-    for c in df.columns:
-        new = LEGACY_COLUMN_NAMES.get(c, c)
-        for old, cur in LEGACY_FRAGMENTS.items():
-            new = new.replace(old, cur)
-        if new != c and new not in df.columns:
-            renames[c] = new
-    return df.withColumnsRenamed(renames) if renames else df
-
-
-def _write_partition(df: DataFrame, path: str, key: str, value: str) -> None:
-    (
-        df.withColumn(key, F.lit(value))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(path)
-    )
+    """Renames columns stored under earlier names, unless the current name is taken."""
+    renames: dict[str, str] = {}
+    for column in df.columns:
+        new = EARLIER_NAMES.get(column)
+        if new and new not in df.columns and new not in renames.values():
+            renames[column] = new
+    return df.withColumnsRenamed(renames)
+
+
+# ---------------------------------------------------------------- records
+
+
+def records(spark: SparkSession) -> DataFrame:
+    """One row for each version of each stored result."""
+    try:
+        return spark.read.schema(RECORD).parquet(work_path(spark, "records"))
+    except AnalysisException:  # nothing stored yet
+        return spark.createDataFrame([], RECORD)
 
 
-def _read_partition(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col(key) == value).drop(key)
+def save_results(spark: SparkSession, estate: str, kind: str, results: DataFrame, tables: Mapping[str, tuple[str, T.StructType]]) -> None:
+    """Records ``results`` (id, and what else of a record is known) as the current versions.
+
+    ``tables`` gives the folder and schema of each written table.  A table of
+    several results has the result's id in its column ``run_id``.
+    """
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    known = {
+        "estate": F.lit(estate),
+        "kind": F.lit(kind),
+        # Later versions sort after earlier ones.
+        "version": F.lit(f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"),
+        "created_at": F.lit(now),
+        "tables": F.create_map(*[
+            part for name, (path, schema) in tables.items()
+            for part in (F.lit(name), F.struct(F.lit(path).alias("path"), F.lit(schema.json()).alias("schema")))
+        ]),
+    }
+    row = []
+    for field in spark.createDataFrame([], RECORD).schema:
+        value = known.get(field.name, F.col(field.name) if field.name in results.columns else F.lit(None))
+        row.append(value.cast(field.dataType).alias(field.name))
+    results.select(*row).coalesce(1).write.mode("append").parquet(work_path(spark, "records"))
+
+
+def find_result(spark: SparkSession, estate: str, kind: str, result_id: str, version: str | None = None) -> Row:
+    """The record of a result: its current version, or the one named."""
+    own = records(spark).where((F.col("estate") == estate) & (F.col("kind") == kind) & (F.col("id") == result_id))
+    if version is not None:
+        own = own.where(F.col("version") == version)
+    found = own.orderBy(F.desc("version")).first()
+    if found is None:
+        raise ValueError(f"no stored {kind} {result_id!r} of {estate}")
+    return found
+
+
+def load_table(spark: SparkSession, estate: str, kind: str, result_id: str, table: str, version: str | None = None) -> DataFrame:
+    """One table of a stored result, with current column names."""
+    place = find_result(spark, estate, kind, result_id, version).tables[table]
+    df = spark.read.schema(T.StructType.fromJson(json.loads(place.schema))).parquet(place.path)
+    if "run_id" in df.columns:
+        df = df.where(F.col("run_id") == result_id).drop("run_id")
+    return upgrade_names(df)
+
+
+def _write(df: DataFrame, *place: str) -> tuple[str, T.StructType]:
+    """Writes ``df`` to a new folder, by run where it holds several; returns folder and schema."""
+    path = fresh_path(df.sparkSession, *place)
+    (df.write.partitionBy("run_id") if "run_id" in df.columns else df.write).parquet(path)
+    return path, df.schema
 
 
-def _now() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+# ---------------------------------------------------------------- datasets and price books
 
 
 def save_dataset(
@@ -75,47 +125,34 @@ def save_dataset(
     lineage: DataFrame,
     params: Mapping[str, object],
     books: Mapping[str, DataFrame] | None = None,
-    kind: str = "parsed",
     path: str | None = None,
+    estate: str = "",
 ) -> DataFrame:
-    """Stores a dataset with its lineage and price books; returns it read back.
+    """Stores a dataset with its lineage, settings and price books; returns it read back.
 
-    The rows go to a new folder (or, with ``path``, an already stored table
-    is registered as they are, without copying).  The lineage row maps the
-    dataset id to that folder, so saving an id again replaces the dataset.
+    With ``path`` an already stored table is recorded as it is, without copying.
     """
-    if path is None:
-        path = fresh_path(spark, "datasets", dataset_id)
-        disks.write.parquet(path)
-    for name, book in (books or {}).items():
-        _write_partition(book, work_path(spark, "price_books", name), "dataset_id", dataset_id)
-    meta = lineage.select(
-        F.lit(kind).alias("kind"),
-        F.lit(_now()).alias("created_at"),
-        "*",
+    stored = (path, spark.read.parquet(path).schema) if path else _write(disks, "datasets", dataset_id)
+    tables = {"disks": stored} | {f"prices_{name}": _write(book, "price_books", name) for name, book in (books or {}).items()}
+    result = lineage.select(
+        F.lit(dataset_id).alias("id"),
         F.lit(json.dumps(dict(params), sort_keys=True)).alias("parameters"),
-        F.lit(path).alias("path"),
+        F.to_json(F.struct(*lineage.columns)).alias("lineage"),
     )
-    _write_partition(meta, work_path(spark, "datasets_meta"), "dataset_id", dataset_id)
-    return load_dataset(spark, dataset_id)
+    save_results(spark, estate, "dataset", result, tables)
+    return load_dataset(spark, dataset_id, estate)
 
 
-def load_dataset(spark: SparkSession, dataset_id: str) -> DataFrame:
-    """Reads a stored dataset back, with legacy column names upgraded."""
-    meta = _read_partition(spark, work_path(spark, "datasets_meta"), "dataset_id", dataset_id)
-    row = meta.select("path").first()
-    if row is None:
-        raise ValueError(f"no stored dataset {dataset_id!r}")
-    return upgrade_names(spark.read.parquet(row["path"]))
+def load_dataset(spark: SparkSession, dataset_id: str, estate: str = "", version: str | None = None) -> DataFrame:
+    """Reads a stored dataset back, its current version or the one named."""
+    return load_table(spark, estate, "dataset", dataset_id, "disks", version)
 
 
 def load_dataset_at(spark: SparkSession, path: str) -> DataFrame:
     """Reads a dataset stored at a path (Parquet or CSV export) and upgrades names."""
     if path.lower().endswith(".csv"):
-        df = spark.read.option("header", True).csv(path)
-    else:
-        df = spark.read.parquet(path)
-    return upgrade_names(df)
+        return upgrade_names(spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path))
+    return upgrade_names(spark.read.parquet(path))
 
 
 def save_parsed_dataset(estate, dataset_id: str = "inventory") -> DataFrame:
@@ -123,103 +160,52 @@ def save_parsed_dataset(estate, dataset_id: str = "inventory") -> DataFrame:
     from stratocost.operators.pricing import DEFAULT_SNAPSHOT_RATE, PARSE_EFFICIENCY
     from stratocost.sources.prices import latest_fetch
 
-    spark = estate.spark
-    params = {"efficiency": PARSE_EFFICIENCY, "snapshot_rate": DEFAULT_SNAPSHOT_RATE, "source": estate.root}
-    lineage = latest_fetch(estate.tables.price_pages)
+    params = {"efficiency": PARSE_EFFICIENCY, "snapshot_rate": DEFAULT_SNAPSHOT_RATE, "source": estate.exports or estate.root}
     books = {"disk": estate.books.book, "resolved": estate.books.resolved}
     if estate.books.infra is not None:
         books["infra"] = estate.books.infra
-    return save_dataset(spark, None, dataset_id, lineage, params, books, path=estate.parsed_path)
+    lineage = latest_fetch(estate.tables.price_pages)
+    return save_dataset(estate.spark, None, dataset_id, lineage, params, books, estate.parsed_path, estate.root)
 
 
-def save_price_books(
-    spark: SparkSession, books_id: str, books: Mapping[str, DataFrame], fetch: DataFrame
-) -> dict[str, DataFrame]:
+def save_price_books(spark: SparkSession, books_id: str, books: Mapping[str, DataFrame], fetch: DataFrame, estate: str = "") -> None:
     """Stores price books as tables with the fetch time of the pages used."""
-    out = {}
-    for name, book in books.items():
-        path = work_path(spark, "price_books", name)
-        _write_partition(book, path, "dataset_id", books_id)
-        out[name] = _read_partition(spark, path, "dataset_id", books_id)
-    meta = fetch.select(F.lit(_now()).alias("created_at"), "*")
-    _write_partition(meta, work_path(spark, "price_books_meta"), "dataset_id", books_id)
-    return out
+    result = fetch.select(F.lit(books_id).alias("id"), F.to_json(F.struct(*fetch.columns)).alias("lineage"))
+    save_results(spark, estate, "prices", result, {name: _write(book, "price_books", name) for name, book in books.items()})
+
+
+# ---------------------------------------------------------------- runs and plans
 
 
 def save_runs(
     spark: SparkSession,
     model: str,
-    run_ids: list[str],
     tables: Mapping[str, DataFrame],
     scenarios: DataFrame,
-    dataset_id: str,
+    estate: str,
+    dataset_id: str = "inventory",
+    kind: str = "run",
 ) -> dict[str, DataFrame]:
     """Stores the tables of several runs at once; returns them read back.
 
-    Every table and ``scenarios`` (one row per run) carry a ``run_id``
-    column; each table is written in one job, partitioned by run, and a
-    rerun replaces exactly the partitions of its runs.
+    Every table and ``scenarios`` (one row per run, with its parameters) carry
+    a ``run_id`` column; each table is written in one job.
     """
-    out = {}
-    for name, df in tables.items():
-        path = work_path(spark, "runs", model, name)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(path)
-        )
-        out[name] = spark.read.parquet(path).where(F.col("run_id").isin(run_ids))
-    params = [c for c in scenarios.columns if c != "run_id"]
-    meta = scenarios.select(
-        "run_id",
+    written = {name: _write(df, "runs", model, name) for name, df in tables.items()}
+    result = scenarios.select(
+        F.col("run_id").alias("id"),
         F.lit(model).alias("model"),
-        F.lit(dataset_id).alias("dataset_id"),
-        F.lit(_now()).alias("created_at"),
-        F.to_json(F.struct(*params)).alias("parameters"),
+        F.lit(dataset_id).alias("lineage"),
+        F.to_json(F.struct(*[c for c in scenarios.columns if c != "run_id"])).alias("parameters"),
         *[c for c in ("scenario_id", "name") if c in scenarios.columns],
     )
-    (
-        meta.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(work_path(spark, "runs_meta"))
-    )
-    return out
-
-
-def save_run(
-    spark: SparkSession,
-    run_id: str,
-    tables: Mapping[str, DataFrame],
-    scenario: DataFrame,
-    model: str,
-    dataset_id: str,
-) -> dict[str, DataFrame]:
-    """Stores the tables of one run and its metadata row; returns them read back."""
-    tagged = {k: v.withColumn("run_id", F.lit(run_id)) for k, v in tables.items()}
-    out = save_runs(spark, model, [run_id], tagged, scenario.withColumn("run_id", F.lit(run_id)), dataset_id)
-    return {k: v.drop("run_id") for k, v in out.items()}
-
-
-def write_plan(spark: SparkSession, plan_id: str, plan: DataFrame, terms: Mapping[str, object]) -> str:
-    """Writes a migration plan with its terms as columns of every row."""
-    path = work_path(spark, "plans")
-    with_terms = plan.withColumn("terms", F.lit(json.dumps(dict(terms), sort_keys=True)))
-    _write_partition(with_terms, path, "plan_id", plan_id)
-    return path
-
+    save_results(spark, estate, kind, result, written)
+    return {name: spark.read.schema(schema).parquet(path) for name, (path, schema) in written.items()}
 
-def write_plans(spark: SparkSession, plans: DataFrame) -> str:
-    """Writes several plans at once; ``plans`` carries plan_id and a terms column."""
-    path = work_path(spark, "plans")
-    plans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("plan_id").parquet(path)
-    return path
 
-
-def read_plan(spark: SparkSession, plan_id: str) -> DataFrame:
+def read_plan(spark: SparkSession, plan_id: str, estate: str, version: str | None = None) -> DataFrame:
     """Reads a plan back; missing start is 1, done at least start, precedence middle."""
-    df = _read_partition(spark, work_path(spark, "plans"), "plan_id", plan_id)
+    df = load_table(spark, estate, "plan", plan_id, "plan", version)
     start = F.coalesce(F.col("start_month"), F.lit(1)).cast("int")
     return df.withColumns(
         {
@@ -230,46 +216,12 @@ def read_plan(spark: SparkSession, plan_id: str) -> DataFrame:
     )
 
 
-def list_runs(spark: SparkSession) -> DataFrame:
-    """Stored datasets, runs and plans, newest first, with their parameters."""
-    items = []
-    try:
-        ds = spark.read.parquet(work_path(spark, "datasets_meta")).select(
-            F.lit("dataset").alias("kind"), F.col("dataset_id").alias("id"), "created_at",
-            F.lit(None).cast("bigint").alias("scenario_id"), F.lit(None).cast("string").alias("model"),
-            "parameters", F.col("dataset_id").alias("lineage"),
-        )
-        items.append(ds)
-    except AnalysisException:
-        pass
-    try:
-        rs = spark.read.parquet(work_path(spark, "runs_meta")).select(
-            F.lit("run").alias("kind"), F.col("run_id").alias("id"), "created_at",
-            F.col("scenario_id").cast("bigint"), "model", "parameters", F.col("dataset_id").alias("lineage"),
-        )
-        items.append(rs)
-    except AnalysisException:
-        pass
-    try:
-        ps = (
-            spark.read.parquet(work_path(spark, "plans"))
-            .groupBy("plan_id").agg(F.first("terms").alias("parameters"))
-            .select(
-                F.lit("plan").alias("kind"), F.col("plan_id").alias("id"),
-                F.lit(None).cast("timestamp").alias("created_at"),
-                F.lit(None).cast("bigint").alias("scenario_id"), F.lit(None).cast("string").alias("model"),
-                "parameters", F.lit(None).cast("string").alias("lineage"),
-            )
-        )
-        items.append(ps)
-    except AnalysisException:
-        pass
-    if not items:
-        return spark.createDataFrame(
-            [], "kind string, id string, created_at timestamp, scenario_id bigint, model string, "
-                "parameters string, lineage string"
-        )
-    out = items[0]
-    for i in items[1:]:
-        out = out.unionByName(i)
-    return out.orderBy(F.col("created_at").desc_nulls_last(), "kind", "id")
+def list_runs(spark: SparkSession, estate: str | None = None) -> DataFrame:
+    """Stored datasets, price books, runs and plans in their current version, newest first; of all estates or one."""
+    every = records(spark)
+    if estate is not None:
+        every = every.where(F.col("estate") == estate)
+    same = Window.partitionBy("estate", "kind", "id")
+    current = every.withColumn("_newest", F.max("version").over(same)).where(F.col("version") == F.col("_newest"))
+    columns = ["estate", "kind", "id", "version", "created_at", "scenario_id", "name", "model", "parameters", "lineage"]
+    return current.select(*columns).orderBy(F.desc("created_at"), "kind", "id", "estate")
