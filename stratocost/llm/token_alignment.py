@@ -13,8 +13,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections import Counter
-from typing import NamedTuple
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +35,9 @@ SMALL = 64  # links of a group that are listed one by one
 _aligners: dict[tuple[str, str], "Aligner"] = {}
 
 
-class Aligned(NamedTuple):
-    """A word's number of tokens, groups and links, its groups as text, and its links: id pairs and how often."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    n_links: int
-    groups: str
-    pairs: bytes
-    times: bytes
+# A word's groups as text, and 64-bit numbers: tokens on both sides, groups and links;
+# the id pairs that it links; and how often each.
+Aligned = tuple[str, bytes, bytes, bytes]
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -69,6 +63,7 @@ class Aligner:
         self.bytes_b = {i: bytes([int(p[3:5], 16)]) if self.theirs.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in pieces}
         # A token that held a letter and then a space would reach over the edge of a word.
         self.whole = any(GAP.search(t.decode(errors="replace")) for t in [*self.bytes_a.values(), *self.bytes_b.values()])
+        self.names = list(map(str, range(max([*self.bytes_a, *self.bytes_b]) + 1)))
         self.space = self.theirs.piece_to_id(SPACE)
         self.fresh: dict[str, Aligned | None] = {}
         self.older: dict[str, Aligned | None] = {}
@@ -108,21 +103,29 @@ class Aligner:
         if b"".join(a_bytes) != own or b"".join(b_bytes) != own:
             return None
         if len(own) > len(text):  # characters and bytes differ
-            a_ends, b_ends = np.cumsum([len(t) for t in a_bytes]).tolist(), np.cumsum([len(t) for t in b_bytes]).tolist()
-        groups, single, links, i, j = [], [], Counter(), 0, 0
-        after_a, after_b = {end: k + 1 for k, end in enumerate(a_ends)}, {end: k + 1 for k, end in enumerate(b_ends)}
-        for end in sorted(after_a.keys() & after_b.keys()):
-            here_a, here_b = a[i : after_a[end]], b[j : after_b[end]]
-            i, j = after_a[end], after_b[end]
-            groups.append(f"{','.join(map(str, here_a))}|{','.join(map(str, here_b))}")
-            if len(here_a) * len(here_b) <= SMALL:
-                single += [x * PLACES + y for x in here_a for y in here_b]
-            else:  # many tokens of a long word, but few different ones
-                often = Counter(here_b).items()
-                links.update({x * PLACES + y: n * m for x, n in Counter(here_a).items() for y, m in often})
-        links.update(single)
-        pairs, times = np.fromiter(links.keys(), np.int64, len(links)), np.fromiter(links.values(), np.int64, len(links))
-        return Aligned(len(a), len(b), len(groups), int(times.sum()), ";".join(groups), pairs.tobytes(), times.tobytes())
+            a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
+        groups, pairs, often, names = [], [], {}, self.names
+        i = j = from_a = from_b = 0
+        while i < len(a):
+            if a_ends[i] < b_ends[j]:
+                i += 1
+            elif a_ends[i] > b_ends[j]:
+                j += 1
+            else:  # both end here
+                i, j = i + 1, j + 1
+                here_a, here_b = a[from_a:i], b[from_b:j]
+                from_a, from_b = i, j
+                groups.append(f"{','.join([names[x] for x in here_a])}|{','.join([names[y] for y in here_b])}")
+                if len(here_a) * len(here_b) <= SMALL:
+                    pairs += [x * PLACES + y for x in here_a for y in here_b]
+                else:  # many tokens of a long word, but few different ones
+                    many = Counter(here_b).items()
+                    for x, n in Counter(here_a).items():
+                        for y, m in many:
+                            often[x * PLACES + y] = often.get(x * PLACES + y, 0) + n * m
+        times = [1] * len(pairs) + list(often.values())
+        sizes = len(a), len(b), len(groups), sum(times)
+        return ";".join(groups), array("q", sizes).tobytes(), array("q", [*pairs, *often]).tobytes(), array("q", times).tobytes()
 
 
 def align_texts(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
@@ -141,13 +144,14 @@ def align_texts(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
             rows, pairs, times = [], [], []
             for words in texts:
                 parts = [known[w] for w in words]
-                if not parts or None in parts:
-                    parts = []
-                digest = hashlib.sha256(";".join([p.groups for p in parts]).encode()).hexdigest() if parts else ""
-                rows.append((*(sum([p[k] for p in parts]) for k in range(4)), digest))
-                every, first = np.unique(np.frombuffer(b"".join([p.pairs for p in parts]), np.int64), return_inverse=True)
+                found = bool(parts) and None not in parts
+                groups, *numbers = zip(*parts) if found else [()] * 4
+                sizes, own, often = (np.frombuffer(b"".join(x), np.int64) for x in numbers)
+                digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if found else ""
+                rows.append((*sizes.reshape(-1, 4).sum(axis=0).tolist(), digest))
+                every, place = np.unique(own, return_inverse=True)
                 pairs.append(every)
-                times.append(np.bincount(first, np.frombuffer(b"".join([p.times for p in parts]), np.int64), len(every)).astype(np.int64))
+                times.append(np.bincount(place, often, len(every)).astype(np.int64))
             offsets = pa.array(np.append(0, np.cumsum([len(p) for p in pairs])), pa.int32())
             lists = [pa.ListArray.from_arrays(offsets, np.concatenate(x)) for x in (pairs, times)]
             *sizes, digests = zip(*rows)
