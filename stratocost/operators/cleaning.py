@@ -101,6 +101,20 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_disks(raw: DataFrame) -> DataFrame:
+    """The newest export of every disk, whole, and in ``copies`` how many rows the disk has.
+
+    The latest ``captured_at`` wins, null being earliest, then the greater
+    export file and line.  Cells of different exports are never mixed.  Each
+    task first reduces its own rows, so a disk exported very often sends one row
+    from each task.
+    """
+    first = ["captured_at", "export_file", "line_no"]
+    rest = [c for c in raw.columns if c not in ("disk_id", *first)]
+    newest = raw.groupBy("disk_id").agg(F.max(F.struct(*first, *rest)).alias("_row"), F.count(F.lit(1)).alias("copies"))
+    return newest.select(*[F.col("disk_id") if c == "disk_id" else F.col("_row")[c].alias(c) for c in raw.columns], "copies")
+
+
 def validate_inventory(raw: DataFrame, required: Sequence[str] = ("disk_type", "disk_size")) -> DataFrame:
     """Mapping checks, one row each: check, affected_rows, failed.
 

@@ -31,6 +31,12 @@ def clean_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     return Estate(spark, root).clean.select(*C.CLEAN_COLUMNS)
 
 
+def latest_disks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the newest export of every disk with all its columns, ready to be parsed."""
+    chosen = cut_lineage(C.latest_disks(Estate(spark, root).raw), "latest-disks")
+    return chosen.select("disk_id", "export_file", "line_no", "captured_at", "disk_size", "disk_status", "copies")
+
+
 def validate_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     return C.validate_inventory(Estate(spark, root).raw)
 

@@ -1075,3 +1075,12 @@ FROM ok s,
      (SELECT unnest(generate_series(1, len(s.networks))) AS i) n,
      (SELECT unnest(generate_series(1, s.instances)) AS inst) k,
      (SELECT unnest(generate_series(1, len(s.drives))) AS i) d"""
+
+LATEST_DISKS_SQL = """
+SELECT disk_id, export_file, line_no, captured_at, disk_size, disk_status, copies
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY disk_id) AS copies,
+           row_number() OVER (PARTITION BY disk_id
+                              ORDER BY captured_at DESC NULLS LAST, export_file DESC, line_no DESC) AS place
+    FROM disk_inventory
+) WHERE place = 1"""

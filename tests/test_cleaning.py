@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stratocost.operators.cleaning import classify_disks, clean_inventory, floor_disk_size, os_flag
+from stratocost.operators.cleaning import classify_disks, clean_inventory, floor_disk_size, latest_disks, os_flag
 from tests.builders import disk, raw_frame
 
 
@@ -73,3 +73,18 @@ def test_os_flag_from_usage(spark, usage, marker, devices, is_os):
 
     df = spark.createDataFrame([(usage,)], "disk_usage string")
     assert df.select(os_flag_from_usage(df["disk_usage"], marker, devices).alias("x")).first()["x"] is is_os
+
+
+def test_the_newest_export_of_a_disk_is_taken_whole(spark):
+    rows = [
+        ("d1", "b.csv", 2, "2026-06-01", "10"), ("d1", "a.csv", 9, "2026-06-02", None), ("d1", "z.csv", 9, None, "30"),
+        ("d2", "a.csv", 3, None, "1"), ("d2", "b.csv", 2, None, "2"), ("d2", "b.csv", 10, None, "3"), ("d2", "b.csv", 10, None, "3"),
+        ("D2", "a.csv", 4, None, ""),
+    ]
+    raw = spark.createDataFrame(rows, "disk_id string, export_file string, line_no long, captured_at string, disk_size string")
+    for again in (raw, raw.union(raw.where("export_file = 'a.csv'"))):  # loading a file once more changes copies alone
+        out = latest_disks(again).collect()
+        assert {(r.disk_id, r.export_file, r.line_no, r.disk_size) for r in out} == {
+            ("d1", "a.csv", 9, None), ("d2", "b.csv", 10, "3"), ("D2", "a.csv", 4, ""),
+        }
+        assert sum(r.copies for r in out) == again.count()
