@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,18 +133,45 @@ def preview_rows(raw: DataFrame, n: int = 3, cols: Sequence[str] = RAW_FIELDS) -
     )
 
 
+def first_values(k: int, cols: Sequence[str]):
+    """For ``mapInArrow``: the first ``k`` distinct values that a task has of each column, nulls left out.
+
+    A value beyond the first ``k`` can be forgotten: the ones before it only move forward.
+    """
+
+    def find(batches):
+        kept: dict[str, dict[str, tuple[str, int]]] = {c: {} for c in cols}
+        for batch in batches:
+            rows = pa.table(batch).sort_by([("export_file", "ascending"), ("line_no", "ascending")])
+            for c in cols:
+                own, values = kept[c], rows.column(c)
+                for value in pc.unique(values.drop_null())[:k]:
+                    at = pc.index(values, value).as_py()
+                    place = rows.column("export_file")[at].as_py(), rows.column("line_no")[at].as_py()
+                    own[value.as_py()] = min(place, own.get(value.as_py(), place))
+                kept[c] = dict(sorted(own.items(), key=lambda item: item[1])[:k])
+        found = [(c, value, *place) for c, own in kept.items() for value, place in own.items()]
+        if found:
+            names, values, files, lines = zip(*found)
+            yield pa.record_batch(
+                [pa.array(names), pa.array(values), pa.array(files), pa.array(lines, pa.int64())],
+                names=["column_name", "value", "export_file", "line_no"],
+            )
+
+    return find
+
+
 def column_samples(raw: DataFrame, k: int = 3, cols: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """First ``k`` distinct non-blank values of each column in input order.
 
-    The columns are unpivoted, each (column, value) keeps its first position
-    by aggregation, and a group-limited rank keeps ``k`` per column.
+    One scan; a task hands on at most ``k`` values of each column, however
+    many different ones there are.
     """
-    long = raw.select(
-        "export_file", "line_no",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                            for c in cols])).alias("kv"),
-    ).select("export_file", "line_no", "kv.column_name", "kv.value").where(~is_blank("value"))
-    firsts = long.groupBy("column_name", "value").agg(F.min(F.struct("export_file", "line_no")).alias("pos"))
+    filled = [F.when(~is_blank(c), F.col(c).cast("string")).alias(c) for c in cols]
+    found = raw.select("export_file", F.col("line_no").cast("long").alias("line_no"), *filled).mapInArrow(
+        first_values(k, cols), "column_name string, value string, export_file string, line_no long"
+    )
+    firsts = found.groupBy("column_name", "value").agg(F.min(F.struct("export_file", "line_no")).alias("pos"))
     w = Window.partitionBy("column_name").orderBy("pos", "value")
     return (
         firsts.withColumn("rank", F.row_number().over(w))
