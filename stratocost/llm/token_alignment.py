@@ -1,11 +1,12 @@
 """Cross-tokenizer alignment: which tokens of two tokenizers cover the same bytes.
 
 Texts are cut into words where neither vocabulary can span, so each different word
-is aligned once in a while and not at every occurrence.  Within a word, the
-character offsets of one tokenizer and the spans of the other give coarse
-cuts.  Characters of several bytes, and tokens that hold only a part of one, are
-refined with the decoded bytes.  Between two common cuts lies a group; its tokens
-are linked with each other, and documents are counted for every linked pair.
+is aligned once in a while and not at every occurrence, together with all other
+new words of a block.  Within a word, the character offsets of one tokenizer and
+the spans of the other give coarse cuts.  Characters of several bytes, and tokens
+that hold only a part of one, are refined with the decoded bytes.  Between two
+common cuts lies a group; its tokens are linked with each other, and documents are
+counted for every linked pair.
 """
 
 from __future__ import annotations
@@ -13,31 +14,60 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
-from collections import Counter
-from itertools import accumulate
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratocost.llm.tables import keep, look_up, read_table
+from stratocost.llm.tables import Tally, int64, keep, read_table, summed
 from stratocost.llm.words import blocks
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-CACHED_WORDS = 150_000  # aligned words that a task remembers, and as many older ones
+CACHED_WORDS = 300_000  # aligned words that a task remembers
 CACHED_LENGTH = 100  # characters of the longest word that is remembered
 SPACE = "▁"  # stands for a space in pieces
 PLACES = 1 << 32  # the id pair (a, b) is the number a * PLACES + b
 GAP = re.compile(r"(?<=\S) ")
 SMALL = 64  # links of a group that are listed one by one
+COMMON_PAIRS = 1 << 19  # most id pairs whose counts every task receives
 _aligners: dict[tuple[str, str], "Aligner"] = {}
 
 
-# A word's groups as text, and 64-bit numbers: tokens on both sides, groups and links;
-# the id pairs that it links; and how often each.
-Aligned = tuple[str, bytes, bytes, bytes]
+def ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``first`` and hold ``size`` numbers, one range after the other."""
+    before = np.cumsum(size) - size
+    return np.arange(int(size.sum())) + np.repeat(first - before, size)
+
+
+class Links(NamedTuple):
+    """Alignments of numbered words: their groups as text, token and group counts, and linked id pairs.
+
+    Word i has ``size[i]`` pairs from place ``first[i]`` on, each linked ``times`` times.
+    A word that the tokens of either side don't spell is not ``spelled``.
+    """
+
+    groups: list[str]
+    spelled: np.ndarray
+    sizes: np.ndarray  # tokens of either side, groups
+    first: np.ndarray
+    size: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
+
+    def plus(self, more: "Links") -> "Links":
+        joined = [np.concatenate(x) for x in zip(self[1:], more._replace(first=more.first + len(self.pairs))[1:])]
+        return Links(self.groups + more.groups, *joined)
+
+    def start(self, n: int) -> "Links":
+        """The first ``n`` words."""
+        pairs = int(self.size[:n].sum())
+        return Links(self.groups[:n], self.spelled[:n], self.sizes[:n], self.first[:n], self.size[:n], self.pairs[:pairs], self.times[:pairs])
+
+
+NO_LINKS = Links([], np.empty(0, bool), np.empty((0, 3), np.int64), *(np.empty(0, np.int64) for _ in range(4)))
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -63,69 +93,90 @@ class Aligner:
         self.bytes_b = {i: bytes([int(p[3:5], 16)]) if self.theirs.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in pieces}
         # A token that held a letter and then a space would reach over the edge of a word.
         self.whole = any(GAP.search(t.decode(errors="replace")) for t in [*self.bytes_a.values(), *self.bytes_b.values()])
-        self.names = list(map(str, range(max([*self.bytes_a, *self.bytes_b]) + 1)))
+        self.count = max([*self.bytes_a, *self.bytes_b]) + 1
+        self.names = [f"{i}{sign}" for sign in ",|;" for i in range(self.count)]
+        self.length_a, self.length_b = (np.array([len(b.get(i, b"")) for i in range(self.count)]) for b in (self.bytes_a, self.bytes_b))
         self.space = self.theirs.piece_to_id(SPACE)
-        self.fresh: dict[str, Aligned | None] = {}
-        self.older: dict[str, Aligned | None] = {}
+        self.places: dict[str, int] = {}
+        self.links = NO_LINKS
 
     def split(self, text: str) -> list[str]:
         """Words, each without the space before it; all other white space belongs to a word."""
         return [text] if self.whole else GAP.split(text)
 
-    def learn(self, words: set[str]) -> dict[str, Aligned | None]:
-        """The alignment of every word, remembered or new."""
-        known, new = {}, []
-        for word in words:
-            if word in self.fresh:
-                known[word] = self.fresh[word]
-            elif word in self.older:
-                known[word] = self.fresh[word] = self.older[word]
-            else:
-                new.append(word)
-        ours = self.ours.encode_batch([" " + w for w in new], add_special_tokens=False)
-        theirs = self.theirs.encode(new, return_type="offset_mapping", num_threads=1)
-        for word, a, b in zip(new, ours, theirs):
-            ids, ends = ([self.space], [0]) if not word else (b["ids"], [end for _, end in b["offsets"]])
-            known[word] = self.align(" " + word, a.ids, [end for _, end in a.offsets], ids, [end + 1 for end in ends])
-            if len(word) <= CACHED_LENGTH:
-                self.fresh[word] = known[word]
-        if len(self.fresh) > CACHED_WORDS:
-            self.fresh, self.older = {}, self.fresh
-        return known
-
-    def align(self, text: str, a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> Aligned | None:
-        """Groups and links of one word, or None if the tokens of either side don't spell it.
-
-        ``a_ends`` and ``b_ends`` are the characters at which tokens end.
-        """
-        own = text.encode()
-        a_bytes, b_bytes = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(a_bytes) != own or b"".join(b_bytes) != own:
-            return None
-        if len(own) > len(text):  # characters and bytes differ
-            a_ends, b_ends = list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))
-        groups, pairs, often, names = [], [], {}, self.names
-        i = j = from_a = from_b = 0
-        while i < len(a):
-            if a_ends[i] < b_ends[j]:
-                i += 1
-            elif a_ends[i] > b_ends[j]:
-                j += 1
-            else:  # both end here
-                i, j = i + 1, j + 1
-                here_a, here_b = a[from_a:i], b[from_b:j]
-                from_a, from_b = i, j
-                groups.append(f"{','.join([names[x] for x in here_a])}|{','.join([names[y] for y in here_b])}")
-                if len(here_a) * len(here_b) <= SMALL:
-                    pairs += [x * PLACES + y for x in here_a for y in here_b]
-                else:  # many tokens of a long word, but few different ones
-                    many = Counter(here_b).items()
-                    for x, n in Counter(here_a).items():
-                        for y, m in many:
-                            often[x * PLACES + y] = often.get(x * PLACES + y, 0) + n * m
-        times = [1] * len(pairs) + list(often.values())
-        sizes = len(a), len(b), len(groups), sum(times)
-        return ";".join(groups), array("q", sizes).tobytes(), array("q", [*pairs, *often]).tobytes(), array("q", times).tobytes()
+    def learn(self, words: set[str]) -> tuple[dict[str, int], Links]:
+        """The place of every word, and the alignments at these places."""
+        if len(self.places) > CACHED_WORDS:
+            self.places, self.links = {}, NO_LINKS
+        new = sorted(words - self.places.keys(), key=len)
+        if not new:
+            return self.places, self.links
+        places = self.places | dict(zip(new, range(len(self.places), len(self.places) + len(new))))
+        found = self.align(new)
+        links, short = self.links.plus(found), sum(len(w) <= CACHED_LENGTH for w in new)
+        if short == len(new):
+            self.places, self.links = places, links
+        else:  # longer words come last and are forgotten
+            self.places = self.places | dict(zip(new[:short], range(len(self.places), len(self.places) + short)))
+            self.links = self.links.plus(found.start(short))
+        return places, links
+
+    def align(self, words: list[str]) -> Links:
+        """Groups and links of all words at once."""
+        ours = self.ours.encode_batch([" " + w for w in words], add_special_tokens=False)
+        theirs = self.theirs.encode(words, return_type="offset_mapping", num_threads=1)
+        ids_a, ids_b = [x.ids for x in ours], [x["ids"] if w else [self.space] for w, x in zip(words, theirs)]
+        own = [b" " + w.encode() for w in words]
+        bytes_a, bytes_b = self.bytes_a.__getitem__, self.bytes_b.__getitem__
+        spelled = np.array([b"".join(map(bytes_a, a)) == o == b"".join(map(bytes_b, b)) for a, b, o in zip(ids_a, ids_b, own)], bool)
+        length = np.where(spelled, [len(o) for o in own], 0)
+        plain = length == [len(w) + 1 for w in words]  # each character is one byte
+        start = np.cumsum(length) - length
+
+        def tokens(ids: list[list[int]], ends: list[list[int]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Ids of one side's tokens, the byte at which each ends, and how many each word has."""
+            count = np.array([len(x) if s else 0 for x, s in zip(ids, spelled)])
+            flat = np.array(list(chain.from_iterable(x for x, s in zip(ids, spelled) if s)), np.int64)
+            coarse = np.array(list(chain.from_iterable(x for x, s in zip(ends, spelled) if s)), np.int64)
+            word = np.repeat(np.arange(len(ids)), count)
+            return flat, np.where(plain[word], start[word] + coarse, np.cumsum(lengths[flat])), count
+
+        a, a_end, n_a = tokens(ids_a, [[end for _, end in x.offsets] for x in ours], self.length_a)
+        b, b_end, n_b = tokens(ids_b, [[end + 1 for _, end in x["offsets"]] if w else [1] for w, x in zip(words, theirs)], self.length_b)
+        ends_a, ends_b = np.zeros((2, int(length.sum()) + 1), bool)
+        ends_a[a_end] = ends_b[b_end] = True
+        a_cut, b_cut = ends_b[a_end], ends_a[b_end]  # the last tokens of groups
+        last_a, last_b = np.flatnonzero(a_cut) + 1, np.flatnonzero(b_cut) + 1
+        size_a, size_b = np.diff(last_a, prepend=0), np.diff(last_b, prepend=0)
+        first_a, first_b = last_a - size_a, last_b - size_b
+        word = np.repeat(np.arange(len(words)), n_a)[last_a - 1]
+        groups = np.bincount(word, minlength=len(words))
+
+        # Both sides in the order of the text, each token with the sign that follows it.
+        shown = np.empty(len(a) + len(b), np.int64)
+        shown[np.arange(len(a)) + np.repeat(first_b, size_a)] = a + self.count * a_cut
+        shown[np.arange(len(b)) + np.repeat(last_a, size_b)] = b + 2 * self.count * b_cut
+        text = list(map(self.names.__getitem__, shown.tolist()))
+        edge = np.append(0, np.cumsum(n_a + n_b)).tolist()
+        texts = ["".join(text[i:j]) for i, j in zip(edge, edge[1:])]
+
+        links = size_a * size_b
+        small = links <= SMALL
+        each = np.repeat(np.flatnonzero(small), links[small])
+        place = ranges(np.zeros(int(small.sum()), np.int64), links[small])
+        pairs = a[first_a[each] + place // size_b[each]] * PLACES + b[first_b[each] + place % size_b[each]]
+        owner, times = word[each], np.ones(len(pairs), np.int64)
+        if not small.all():  # many tokens of a long word, but few different ones
+            more = [(owner, pairs, times)]
+            for g in np.flatnonzero(~small):
+                x, n = np.unique(a[first_a[g] : last_a[g]], return_counts=True)
+                y, m = np.unique(b[first_b[g] : last_b[g]], return_counts=True)
+                more.append((np.full(len(x) * len(y), word[g]), np.add.outer(x * PLACES, y).ravel(), np.outer(n, m).ravel()))
+            owner, pairs, times = map(np.concatenate, zip(*more))
+            order = np.argsort(owner, kind="stable")
+            owner, pairs, times = owner[order], pairs[order], times[order]
+        size = np.bincount(owner, minlength=len(words))
+        return Links(texts, spelled, np.stack([n_a, n_b, groups], axis=1), np.cumsum(size) - size, size, pairs, times)
 
 
 def align_texts(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
@@ -140,18 +191,19 @@ def align_texts(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
         aligner = _aligners.get(path) or _aligners.setdefault(path, Aligner(*path))
         for block in blocks(batches):
             texts = [aligner.split(t) if t else [] for t in block.column("text").to_pylist()]
-            known = aligner.learn(set().union(*texts))
+            places, links = aligner.learn(set().union(*texts))
             rows, pairs, times = [], [], []
             for words in texts:
-                parts = [known[w] for w in words]
-                found = bool(parts) and None not in parts
-                groups, *numbers = zip(*parts) if found else [()] * 4
-                sizes, own, often = (np.frombuffer(b"".join(x), np.int64) for x in numbers)
-                digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if found else ""
-                rows.append((*sizes.reshape(-1, 4).sum(axis=0).tolist(), digest))
-                every, place = np.unique(own, return_inverse=True)
+                at = np.array([places[w] for w in words], np.int64)
+                if not links.spelled[at].all():
+                    at = at[:0]
+                own = ranges(links.first[at], links.size[at])
+                every, often = summed(links.pairs[own], links.times[own])
+                groups = "".join([links.groups[i] for i in at.tolist()])
+                digest = hashlib.sha256(groups[:-1].encode()).hexdigest() if groups else ""
+                rows.append((*links.sizes[at].sum(axis=0).tolist(), int(often.sum()), digest))
                 pairs.append(every)
-                times.append(np.bincount(place, often, len(every)).astype(np.int64))
+                times.append(often)
             offsets = pa.array(np.append(0, np.cumsum([len(p) for p in pairs])), pa.int32())
             lists = [pa.ListArray.from_arrays(offsets, np.concatenate(x)) for x in (pairs, times)]
             *sizes, digests = zip(*rows)
@@ -164,7 +216,16 @@ def align_texts(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """For every id pair: n, the number of ``aligned`` texts that link it, and whether no pair of its first id has more."""
-    counts = aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n"))
+
+    def count(batches):
+        tally = Tally()
+        for batch in batches:
+            for keys, n in tally.add(batch.column("pairs").flatten().to_numpy()):
+                yield pa.record_batch([int64(keys), int64(n)], names=["pair", "n"])
+        for keys, n in tally.rest():
+            yield pa.record_batch([int64(keys), int64(n)], names=["pair", "n"])
+
+    counts = aligned.select("pairs").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     first = Window.partitionBy(F.shiftright("pair", 32))
     return counts.withColumn("best", F.col("n") == F.max("n").over(first))
 
@@ -179,14 +240,38 @@ def compare_tokens(docs: DataFrame, vocabulary: str, model: str) -> DataFrame:
     documents of their pairs.  Texts that are null, empty or not spelled by
     the tokens have zeros and an empty digest.  Texts are read whole, repeated
     rows count each, a null id stays null, and other columns are ignored.
+
+    Every task receives the counts of frequent pairs, at most ``COMMON_PAIRS``;
+    the links of all others meet their counts in a join.
     """
     aligned = keep(align_texts(docs, vocabulary, model).withColumn("row", F.monotonically_increasing_id()), "aligned")
     counts = keep(pair_counts(aligned), "pair-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", "link.pairs", "link.times").withColumnRenamed("pairs", "pair")
-    sums = look_up(links, counts, ["pair"], total).groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"), F.sum(F.col("times") * F.col("n")).alias("count_sum"))
-    rows = aligned.drop("pairs", "times").join(sums, "row", "left").drop("row")
-    return rows.fillna(0, ["n_best", "count_sum"]).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    common = F.col("n") >= (counts.agg(F.sum("n")).first()[0] or 0) / COMMON_PAIRS
+    table = counts.where(common).toArrow().sort_by("pair")
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(table.column(c).to_numpy() for c in ("pair", "n", "best")))
+
+    def look_up(batches):
+        keys, counts, best = shared.value
+        for batch in batches:
+            lists = batch.column("pairs")
+            own, times = lists.flatten().to_numpy(), batch.column("times").flatten().to_numpy()
+            row = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+            at = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
+            known = keys[at] == own if len(keys) else np.zeros(len(own), bool)
+            at, often, totals = at[known], times[known], np.zeros((2, len(batch)), np.int64)
+            np.add.at(totals[0], row[known], often * best[at])
+            np.add.at(totals[1], row[known], often * counts[at])
+            ends = pa.array(np.append(0, np.cumsum(np.bincount(row[~known], minlength=len(batch)))), pa.int32())
+            rest = [pa.ListArray.from_arrays(ends, x[~known]) for x in (own, times)]
+            yield pa.record_batch([batch.column("row"), *map(int64, totals), *rest], names=["row", "n_best", "count_sum", "pairs", "times"])
+
+    met = keep(aligned.select("row", "pairs", "times").mapInArrow(look_up, "row long, n_best long, count_sum long, pairs array<long>, times array<long>"), "common-links")
+    links = met.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", F.col("link.pairs").alias("pair"), "link.times")
+    rare = links.join(counts.where(~common), "pair").select(
+        "row", F.when(F.col("best"), F.col("times")).otherwise(0).alias("n_best"), (F.col("times") * F.col("n")).alias("count_sum")
+    )
+    sums = met.select("row", "n_best", "count_sum").unionByName(rare).groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return aligned.join(sums, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:

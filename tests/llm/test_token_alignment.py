@@ -75,7 +75,7 @@ def test_equals_whole_texts(spark, monkeypatch):
     rows += [(900, None), (901, ""), (902, " "), (903, "  "), (904, "aaaa" * 3000), (905, "the end " * 20_000), rows[1], (None, "the end")]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, pairs string").repartition(3)
     for keys in (1 << 18, 3):  # all pairs are sent to every task, or nearly none
-        monkeypatch.setattr("stratocost.llm.tables.HOT_KEYS", keys)
+        monkeypatch.setattr(token_alignment, "COMMON_PAIRS", keys)
         out = token_alignment.compare_tokens(docs, *files()).collect()
         assert sorted(map(tuple, out), key=repr) == sorted(expected(rows), key=repr)
 
@@ -86,6 +86,11 @@ def test_empty_table(spark):
 
 def test_forgotten_words_are_aligned_again(monkeypatch):
     monkeypatch.setattr(token_alignment, "CACHED_WORDS", 3)
-    aligner, other = token_alignment.Aligner(*files()), token_alignment.Aligner(*files())
-    for words in ({"a", "b"}, {"c", "d", "a"}, {"b", "e"}, {"a", "c", "f"}):
-        assert aligner.learn(words) == {w: other.learn({w})[w] for w in words}
+
+    def found(aligner, words):
+        places, links = aligner.learn(words)
+        return {w: (links.groups[i], *links.sizes[i], *links.pairs[links.first[i] :][: links.size[i]]) for w in words for i in [places[w]]}
+
+    aligner, long = token_alignment.Aligner(*files()), "b" * 500
+    for words in ({"a", "b"}, {"c", "d", "a", long}, {"b", "e"}, {"a", "c", "f", long}):
+        assert found(aligner, words) == {w: found(token_alignment.Aligner(*files()), {w})[w] for w in words}
