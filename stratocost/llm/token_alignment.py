@@ -26,7 +26,7 @@ from stratocost.llm.tables import Tally, int64, keep, read_table, summed
 from stratocost.llm.words import blocks
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-CACHED_WORDS = 300_000  # aligned words that a task remembers
+CACHED_WORDS = 500_000  # aligned words that a task remembers
 CACHED_LENGTH = 100  # characters of the longest word that is remembered
 SPACE = "▁"  # stands for a space in pieces
 PLACES = 1 << 32  # the id pair (a, b) is the number a * PLACES + b
@@ -133,16 +133,21 @@ class Aligner:
         plain = length == [len(w) + 1 for w in words]  # each character is one byte
         start = np.cumsum(length) - length
 
-        def tokens(ids: list[list[int]], ends: list[list[int]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """Ids of one side's tokens, the byte at which each ends, and how many each word has."""
+        def tokens(ids: list[list[int]], ends: list[int], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Ids of one side's tokens, the byte at which each ends, and how many each word has.
+
+            ``ends`` are the characters at which the tokens of plain words end.
+            """
             count = np.array([len(x) if s else 0 for x, s in zip(ids, spelled)])
             flat = np.array(list(chain.from_iterable(x for x, s in zip(ids, spelled) if s)), np.int64)
-            coarse = np.array(list(chain.from_iterable(x for x, s in zip(ends, spelled) if s)), np.int64)
-            word = np.repeat(np.arange(len(ids)), count)
-            return flat, np.where(plain[word], start[word] + coarse, np.cumsum(lengths[flat])), count
-
-        a, a_end, n_a = tokens(ids_a, [[end for _, end in x.offsets] for x in ours], self.length_a)
-        b, b_end, n_b = tokens(ids_b, [[end + 1 for _, end in x["offsets"]] if w else [1] for w, x in zip(words, theirs)], self.length_b)
+            end = np.cumsum(lengths[flat])
+            coarse = np.repeat(plain, count)
+            end[coarse] = np.repeat(start, count)[coarse] + ends
+            return flat, end, count
+
+        kept = plain.tolist()
+        a, a_end, n_a = tokens(ids_a, [end for x, p in zip(ours, kept) if p for _, end in x.offsets], self.length_a)
+        b, b_end, n_b = tokens(ids_b, [end + 1 for w, x, p in zip(words, theirs, kept) if p for _, end in (x["offsets"] if w else [(0, 0)])], self.length_b)
         ends_a, ends_b = np.zeros((2, int(length.sum()) + 1), bool)
         ends_a[a_end] = ends_b[b_end] = True
         a_cut, b_cut = ends_b[a_end], ends_a[b_end]  # the last tokens of groups
