@@ -63,10 +63,11 @@ def _text_or(c: str, default: str) -> Column:
     return F.when(F.col(c).isNull() | (t == ""), F.lit(default)).otherwise(t)
 
 
-def clean_inventory(raw: DataFrame) -> DataFrame:
+def clean_inventory(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed, trimmed canonical fields; rows without a disk type are dropped.
 
-    Repeated export rows are kept: a file loaded twice counts twice.
+    Repeated export rows are kept: a file loaded twice counts twice.  Columns
+    named in ``keep`` stay as they are.
     """
     zone_t = trimmed("zone")
     mbps_t = trimmed("mbps")
@@ -97,6 +98,7 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
             "description",
             "min_sku",
             *extra,
+            *keep,
         )
     )
 

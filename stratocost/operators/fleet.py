@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratocost.functions.text import lower_trim, trimmed
+from stratocost.functions.text import blank_to_null, lower_trim, trimmed
 from stratocost.functions.tiers import TIER_SHEET
 from stratocost.operators.cleaning import family_of
 
@@ -73,7 +73,7 @@ def expand_fleet(specs: DataFrame) -> DataFrame:
         (F.col("_di") + 1).cast("int").alias("drive_no"), vm_name.alias("vm_name"), "region",
         F.col("drive.disk_type").alias("disk_type"), F.col("drive.root").alias("root"),
         F.col("drive.size_gib").alias("size_gib"), F.col("drive.iops").alias("iops"),
-        F.col("drive.mbps").alias("mbps"), min_sku.alias("min_sku"), "os_type", "description",
+        F.col("drive.mbps").alias("mbps"), min_sku.alias("min_sku"), "os_type", "description", "drive.status", "customer",
     )
 
 
@@ -113,7 +113,31 @@ def expand_workload(items: DataFrame, templates: DataFrame) -> DataFrame:
         region.alias("region"), zone.alias("zone"), "network",
         F.col("drive.disk_type").alias("disk_type"), F.col("drive.root").alias("root"),
         F.col("drive.size_gib").alias("size_gib"), F.col("drive.iops").alias("iops"),
-        F.col("drive.mbps").alias("mbps"), "vm_size", "workload",
+        F.col("drive.mbps").alias("mbps"), "vm_size", "workload", "drive.status",
+    )
+
+
+def planned_disks(specs: DataFrame, items: DataFrame, templates: DataFrame) -> DataFrame:
+    """The disks of all planned estates as export rows, with their ``source`` and ``estate``.
+
+    Each customer of the fleet specs and each workload is an estate.  A place
+    listed twice in a spec counts once.  Workload disks have the workload as account.
+    """
+    places = {c: F.array_distinct(c) for c in ("accounts", "zones", "networks")}
+    fleet = expand_fleet(specs.withColumns(places)).withColumns({"source": F.lit("fleet"), "estate": F.col("customer")})
+    network = F.coalesce(blank_to_null("network"), F.lit("vnet1"))
+    work = expand_workload(items, templates).withColumns({
+        "source": F.lit("workload"), "estate": F.col("workload"), "account": F.col("workload"), "network": network,
+        "vm_name": F.format_string("vm-%d-%06d", "item_id", "instance"),
+    })
+    size = F.col("size_gib").cast("decimal(38, 9)").cast("string")
+    texts = {"disk_size": size, "iops": F.col("iops").cast("string"), "mbps": F.col("mbps").cast("string"), "root_flag": F.col("root").cast("string")}
+    empty = [F.lit(None).cast("string").alias(c) for c in ("disk_usage", "snapshot_gb")]
+    return fleet.unionByName(work, allowMissingColumns=True).select(
+        "source", "estate", F.col("source").alias("export_file"), F.col("drive_no").cast("long").alias("line_no"),
+        F.concat_ws("/", "vm_name", "drive_no").alias("disk_id"), "vm_name", F.col("account").alias("subscription"), "region", "zone",
+        F.col("network").alias("vnet"), "disk_type", *[c.alias(name) for name, c in texts.items()],
+        F.coalesce("status", F.lit("Attached")).alias("disk_status"), "description", "min_sku", *empty,
     )
 
 

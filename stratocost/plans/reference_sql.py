@@ -1084,3 +1084,33 @@ FROM (
                               ORDER BY captured_at DESC NULLS LAST, export_file DESC, line_no DESC) AS place
     FROM disk_inventory
 ) WHERE place = 1"""
+
+# Compares every disk with every tier and both metered types.
+CHEAPEST_DISK_TYPES_SQL = PARSED_CTE.rstrip() + """,
+wanted AS (
+    SELECT row_number() OVER () AS id, *, trunc(size_gib) AS s, cap_cost + perf_cost AS current_cost FROM usable
+),
+offers AS (
+    SELECT w.id, t.family, r.price AS cost
+    FROM wanted w
+    JOIN tiers t ON t.hi_gib >= w.s AND t.tier_iops >= w.eff_iops AND t.tier_mbps >= w.eff_mbps
+    JOIN resolved r ON r.region = w.region AND r.kind = 'sku' AND r.name = t.tier || ' ' || w.redundancy AND r.price_status = 'ok'
+    UNION ALL
+    SELECT w.id, 'premium_v2', 730.0 * w.s * pv2_cap
+           + 730.0 * ((greatest(w.eff_iops, 3000) - 3000) * pv2_iops + (greatest(w.eff_mbps, 125) - 125) * pv2_mbps)
+    FROM wanted w JOIN metered m USING (region)
+    WHERE w.redundancy = 'LRS' AND pv2_cap_s = 'ok' AND pv2_iops_s = 'ok' AND pv2_mbps_s = 'ok'
+    UNION ALL
+    SELECT w.id, 'ultra', 730.0 * w.s * ul_cap + 730.0 * (w.eff_iops * ul_iops + w.eff_mbps * ul_mbps)
+    FROM wanted w JOIN metered m USING (region)
+    WHERE w.redundancy = 'LRS' AND ul_cap_s = 'ok' AND ul_iops_s = 'ok' AND ul_mbps_s = 'ok'
+),
+best AS (
+    SELECT w.id, o.family, o.cost,
+           row_number() OVER (PARTITION BY w.id ORDER BY o.cost, o.family <> w.family, o.family) AS place
+    FROM wanted w JOIN offers o USING (id)
+    WHERE w.price_status = 'ok' AND o.cost < w.current_cost - 1e-9
+)
+SELECT w.export_file, w.line_no, w.family, w.current_cost, coalesce(b.family, w.family) AS best_family,
+       coalesce(b.cost, w.current_cost) AS best_cost, w.current_cost - coalesce(b.cost, w.current_cost) AS saving
+FROM wanted w LEFT JOIN best b ON b.id = w.id AND b.place = 1"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from stratocost.operators.fleet import estimate_vm_costs, expand_fleet, expand_workload, rejected_specs, size_volumes
+from stratocost.operators.fleet import estimate_vm_costs, expand_fleet, expand_workload, planned_disks, rejected_specs, size_volumes
+from stratocost.plans.fleet_jobs import size_planned_estates_job
+from stratocost.sources.datasets import load_dataset
 
 DRIVES = ("array<struct<disk_type:string, root:boolean, size_gib:double, iops:bigint, mbps:bigint, role:string, "
           "status:string, min_sku:string>>")
@@ -78,3 +80,28 @@ def test_vm_costs_by_hand(spark):
         "no compute": (1, 10.0, None, None, "no compute price"),
         "bare": (0, 0.0, 100.0, 100.0, "priced"),
     }
+
+
+def test_planned_disks_keep_their_estate(spark):
+    drive = [("Premium_LRS", False, 1e8, None, None, "data", None, None)]
+    specs = spark.createDataFrame([
+        (1, "c", None, "p", None, "eastus", ["a", "a"], ["1"], ["n"], 2, None, drive),
+        (2, None, None, "p", None, "eastus", ["a"], ["1"], ["n"], 1, None, drive),
+    ], SPEC)
+    templates = spark.createDataFrame([("t", "T", "db", "S", None, drive)], f"template_key string, label string, family string, vm_size string, min_sku string, drives {DRIVES}")
+    items = spark.createDataFrame([(1, "w", "t", "count", 3, None, None, None, " ")],
+                                  "item_id long, workload string, template_key string, mode string, count long, capacity_tib double, region string, zone string, network string")
+    rows = planned_disks(specs, items, templates).collect()
+    found = sorted((r.source, r.estate or "", r.subscription, r.vnet, r.disk_status) for r in rows)
+    assert found == [("fleet", "", "a", "n", "Attached")] + [("fleet", "c", "a", "n", "Attached")] * 2 + [("workload", "w", "w", "vnet1", "Attached")] * 3
+    assert {float(r.disk_size) for r in rows} == {1e8} and "E" not in rows[0].disk_size
+    assert len({r.vm_name for r in rows}) == 6
+
+
+def test_planned_estates_are_stored_one_by_one(spark, small_dir):
+    sized = size_planned_estates_job(spark, small_dir).collect()
+    own = [r for r in sized if r.source == "workload"]
+    name = own[0].estate
+    disks = load_dataset(spark, f'planned-{{"source":"workload","estate":"{name}"}}', small_dir)
+    assert {(r.source, r.estate) for r in disks.select("source", "estate").distinct().collect()} == {("workload", name)}
+    assert disks.where("eligible and reject_reason is null").count() == sum(r.volumes for r in own if r.estate == name)
