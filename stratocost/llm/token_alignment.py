@@ -11,6 +11,7 @@ counted for every linked pair.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
@@ -26,11 +27,12 @@ from stratocost.llm.tables import Tally, int64, keep, read_table, summed
 from stratocost.llm.words import blocks
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
-CACHED_WORDS = 500_000  # aligned words that a task remembers
+CACHED_WORDS = 300_000  # aligned words that a task remembers
 CACHED_LENGTH = 100  # characters of the longest word that is remembered
 SPACE = "▁"  # stands for a space in pieces
 PLACES = 1 << 32  # the id pair (a, b) is the number a * PLACES + b
 GAP = re.compile(r"(?<=\S) ")
+BATCH = 16_384  # words aligned at once, so that few token lists exist at a time
 SMALL = 64  # links of a group that are listed one by one
 COMMON_PAIRS = 1 << 19  # most id pairs whose counts every task receives
 _aligners: dict[tuple[str, str], "Aligner"] = {}
@@ -112,7 +114,13 @@ class Aligner:
         if not new:
             return self.places, self.links
         places = self.places | dict(zip(new, range(len(self.places), len(self.places) + len(new))))
-        found = self.align(new)
+        found = NO_LINKS
+        gc.disable()  # token lists form no cycles, but are many enough to start a search for them again and again
+        try:
+            for i in range(0, len(new), BATCH):
+                found = found.plus(self.align(new[i : i + BATCH]))
+        finally:
+            gc.enable()
         links, short = self.links.plus(found), sum(len(w) <= CACHED_LENGTH for w in new)
         if short == len(new):
             self.places, self.links = places, links
