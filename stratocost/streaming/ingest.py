@@ -33,6 +33,10 @@ from stratocost.operators.reports import supported_regions
 from stratocost.plans.parse import priced_inventory
 
 
+# Size of the files that one batch takes.  Every batch costs several jobs, however small it is.
+BATCH_BYTES = 1 << 30
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id))
@@ -77,13 +81,14 @@ class ExportIngest:
         )
         _write_batch(partial, self.path("region_costs"), batch_id)
 
-    def run(self, landing: str, schema, files_per_batch: int = 1) -> None:
-        """Processes every file now in ``landing`` and stops (resumable)."""
-        stream = (
-            self.spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing)
-        )
+    def run(self, landing: str, schema, files_per_batch: int | None = None) -> None:
+        """Processes every file now in ``landing`` and stops (resumable).
+
+        A batch takes files up to ``BATCH_BYTES`` together, or ``files_per_batch``
+        files if that is given.
+        """
+        limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+        stream = self.spark.readStream.schema(schema).option(*limit).parquet(landing)
         q = (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", self.path("_checkpoint"))
