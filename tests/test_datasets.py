@@ -60,3 +60,10 @@ def test_earlier_names(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="old-"), "disks.csv")
     old.write.option("header", True).csv(path)
     assert load_dataset_at(spark, path).columns == ["min_sku", "size_gib", "vm_tier", "account", "group_id"]
+
+
+def test_many_runs_share_files(spark):
+    rows = spark.range(20).select(F.concat(F.lit("many-"), F.col("id").cast("string")).alias("run_id"), "id").coalesce(1)
+    stored = save_runs(spark, "test", {"rows": rows}, rows.select("run_id"), "many")["rows"]
+    assert len(stored.inputFiles()) == 1
+    assert [r.id for r in load_table(spark, "many", "run", "many-7", "rows").collect()] == [7]
