@@ -23,4 +23,4 @@ def test_whole_rows_are_shuffled_once(spark, capsys):
     assert sorted(map(tuple, parsed.select(*columns).collect())) == [
         (1, 1, 500, "3", "first", "2"), (2, 1, 100, "3", "first", "2"), (3, 2, 500, "1", "acct-2", "2"), (4, None, 500, "3", "first", None),
     ]
-    assert plan.count("hashpartitioning(coalesce(account") == 2  # the disks, and the narrow table with what they get
+    assert plan.count("hashpartitioning(coalesce(account") == 1  # the narrow table has its own column names
