@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from stratocost.operators.pricing import PriceBooks
 from stratocost.plans.parse import parse_inventory
 from tests.builders import disk, pages_frame, raw_frame, region_items
@@ -24,3 +26,4 @@ def test_whole_rows_are_shuffled_once(spark, capsys):
         (1, 1, 500, "3", "first", "2"), (2, 1, 100, "3", "first", "2"), (3, 2, 500, "1", "acct-2", "2"), (4, None, 500, "3", "first", None),
     ]
     assert plan.count("hashpartitioning(coalesce(account") == 1  # the narrow table has its own column names
+    assert not re.search(r"hashpartitioning\(region#\d+, zone#", plan)  # replica zones are few and go to every task

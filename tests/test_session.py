@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stratocost.session import stored, stored_path, work_path
+from stratocost.session import cut_lineage, stored, stored_path, work_path
 
 
 def test_stored_builds_once(spark):
@@ -32,3 +32,8 @@ def test_interrupted_write_is_never_read(spark):
     # A leftover beside the complete table, without a record.
     spark.range(2).write.parquet(work_path(spark, "stored", "t-broken", "tables", "leftover"))
     assert stored(spark, "t-broken", broken).count() == 5
+
+
+def test_intermediate_tables_are_stored_with_zstd(spark):
+    files = cut_lineage(spark.range(3), "numbers").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
