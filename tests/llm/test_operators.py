@@ -119,6 +119,39 @@ def test_language_model(docs):
         assert (out[r.doc_id].n_tokens, out[r.doc_id].train_tokens) == (len(token(r.text)), total)
 
 
+def test_every_byte_run_counts(docs, monkeypatch):
+    texts = [(r.doc_id, (r.text or "")[:300]) for r in docs.collect()]
+    few = docs.sparkSession.createDataFrame(texts, "doc_id long, text string")
+    learnt = few.where("doc_id % 4 > 0")
+    end = bytes([language_model.END])
+    after = {}
+    for i, text in texts:
+        if i is not None and i % 4:
+            data = end * 6 + re.sub("[A-Z]", lambda m: m[0].lower(), text).encode() + end
+            for at in range(6, len(data)):
+                for k in range(3, 7):
+                    if data[at - 1 : at + 1] != end * 2:
+                        after.setdefault(data[at - k : at], Counter())[data[at]] += 1
+    counted = language_model.byte_grams(*utf8(pa.array([t for i, t in texts if i is not None and i % 4])))
+    trie = language_model.build_trie({k: (keys, n) for k, keys, n in counted if k <= language_model.SHORT})
+
+    def cost(text):
+        data, total = end * 6 + re.sub("[A-Z]", lambda m: m[0].lower(), text).encode() + end, 0.0
+        for at in range(6, len(data)):
+            p = language_model.short_probabilities(trie, np.array([int.from_bytes(data[at - 2 : at + 1])]))[0]
+            for k in range(3, 7):
+                seen = after.get(data[at - k : at])
+                if seen:
+                    p = (seen[data[at]] + len(seen) * p) / (seen.total() + len(seen))
+            total += log10(p)
+        return total
+
+    for share in (1e-3, 1.0):  # some runs are common, then none
+        monkeypatch.setattr(language_model, "GRAM_SHARE", share)
+        out = {r.doc_id: r.score for r in language_model.score_texts(few, learnt).collect()}
+        assert all(out[i] == pytest.approx(cost(text), rel=1e-5) for i, text in texts)
+
+
 def test_trie_is_a_distribution():
     data, offsets = np.frombuffer(b"banana bandana", np.uint8), np.array([0, 6, 14])
     trie = language_model.build_trie({n: (k, c) for n, k, c in language_model.byte_grams(data, offsets)})
