@@ -201,6 +201,16 @@ def test_quality(spark):
     assert quality.keep_good(docs, labels.limit(0)).count() == len(rows)
 
 
+def test_quality_limits_come_from_all_good_texts(spark):
+    """However few texts the model learns from, the share of good ones that it rejects is the one asked for."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(rng.choice("the of and house tree river walks over".split()) for _ in range(30)), "en") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(1000)], "doc_id long, quality int, toxic int")
+    kept = quality.judge_quality(docs, labels, sample=40, quantile=0.9).where("keep").count()
+    assert 890 <= kept <= 920
+
+
 def test_sentence_spans(spark, docs):
     passage = ". ".join(words_of(12, i) for i in range(5)) + "."
     rows = [(1, f"First one. {passage} Tail.", 9), (2, f"Second one.\n{passage}\nOther tail here.", 9), (3, "Short. Text.", 9), (4, None, None)]
