@@ -26,4 +26,5 @@ def test_whole_rows_are_shuffled_once(spark, capsys):
         (1, 1, 500, "3", "first", "2"), (2, 1, 100, "3", "first", "2"), (3, 2, 500, "1", "acct-2", "2"), (4, None, 500, "3", "first", None),
     ]
     assert plan.count("hashpartitioning(coalesce(account") == 1  # the narrow table has its own column names
+    assert " AS redundancy" not in plan.split("hashpartitioning(coalesce(account")[1]  # derived after the shuffle, not carried through it
     assert not re.search(r"hashpartitioning\(region#\d+, zone#", plan)  # replica zones are few and go to every task
